@@ -20,7 +20,7 @@ UPPER = "upper(replace({x}, 'ß', 'SS'))"
 
 # Normalised tags of unique posts.
 TAGS = POSTS + """, tags AS (
-  SELECT post_id, user_id, text, lang, epoch_us(ts) AS us, upper(replace(raw, 'ß', 'SS')) AS hashtag
+  SELECT post_id, user_id, text, lang, raw, epoch_us(ts) AS us, upper(replace(raw, 'ß', 'SS')) AS hashtag
   FROM (SELECT *, unnest(hashtags) AS raw FROM posts)
 )"""
 
@@ -45,3 +45,17 @@ TOKENS = """WITH records AS (
 ), tags AS (
   SELECT us, upper(replace(token, 'ß', 'SS')) AS hashtag FROM tokens
 )"""
+
+# Distinct lower-cased keywords of all rules.
+RULE_KEYWORDS = """keywords AS (
+  SELECT DISTINCT w FROM (SELECT unnest(string_split_regex(lower(keywords), ' +')) AS w FROM track_rules)
+  WHERE w <> ''
+)"""
+
+# Whole-term test of post text against a keyword column k.w. A keyword of
+# word characters only matches exactly when it equals one of the text's
+# maximal word runs, which avoids compiling a pattern per row; any other
+# keyword falls back to the pattern.
+KEYWORD_JOIN = r"""(list_contains(regexp_extract_all(lower(p.text), '[\p{L}\p{M}\p{N}_]+'), k.w)
+  OR (NOT regexp_full_match(k.w, '[\p{L}\p{M}\p{N}_]+')
+      AND regexp_matches(lower(p.text), '(^|[^\p{L}\p{M}\p{N}_])' || regexp_escape(k.w) || '($|[^\p{L}\p{M}\p{N}_])')))"""
