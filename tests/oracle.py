@@ -54,16 +54,28 @@ def spark_rows(df) -> list:
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
 
 
+def _convert(x, typ):
+    """Turn DuckDB values into Spark's shapes: structs become tuples, maps dicts."""
+    if x is None:
+        return None
+    t = str(typ)
+    if t.endswith("[]"):
+        return [_convert(e, t[:-2]) for e in x]
+    if t.startswith("MAP"):
+        if isinstance(x, dict) and set(x) == {"key", "value"} and isinstance(x["key"], list):
+            return dict(zip(x["key"], x["value"]))
+        return dict(x)
+    if t.startswith("STRUCT") and isinstance(x, dict):
+        return tuple(x.values())
+    return x
+
+
 def duck_rows(con, sql: str) -> list:
     rel = con.sql(sql)
+    types = rel.types
     out = []
     for r in rel.fetchall():
-        row = []
-        for x in r:
-            if isinstance(x, list) and x and isinstance(x[0], dict) and set(x[0]) == {"key", "value"}:
-                x = {e["key"]: e["value"] for e in x}
-            row.append(norm(x))
-        out.append(tuple(row))
+        out.append(tuple(norm(_convert(x, t)) for x, t in zip(r, types)))
     return sorted(out, key=repr)
 
 
