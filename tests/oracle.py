@@ -79,10 +79,27 @@ def duck_rows(con, sql: str) -> list:
     return sorted(out, key=repr)
 
 
+def _coarse(v):
+    """The value with floats dropped, to line rows up before a tolerant check."""
+    if isinstance(v, tuple) and v and v[0] == "f":
+        return ("f", round(v[1], 3))
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple) and a and b and a[0] == "f" == b[0]:
+        return math.isclose(a[1], b[1], rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, con, sql: str, label: str = "") -> int:
-    got = spark_rows(df)
-    want = duck_rows(con, sql)
-    if got != want:
+    got = sorted(spark_rows(df), key=lambda r: repr(_coarse(r)))
+    want = sorted(duck_rows(con, sql), key=lambda r: repr(_coarse(r)))
+    if len(got) != len(want) or not all(_close(a, b) for a, b in zip(got, want)):
         gs, ws = set(got), set(want)
         only_spark = [r for r in got if r not in ws][:5]
         only_duck = [r for r in want if r not in gs][:5]
