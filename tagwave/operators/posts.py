@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwave.functions import text as tx
@@ -16,14 +16,17 @@ def unique_posts(statuses: DataFrame, columns: Sequence[str] = POST_COLUMNS) ->
     """One row per post_id: the copy with the earliest received_at.
 
     Copies that share post_id and received_at are identical, so any of them
-    will do. ``min_by`` is a partial aggregate: a hot post id collapses on
-    the map side before the shuffle. Only the requested columns are read.
+    will do. ``row_number() == 1`` lets Spark keep one row per post in each
+    task before the shuffle (a partial group limit), so redelivered copies
+    of a hot post collapse on the map side. Only the requested columns are
+    read.
     """
     values = [c for c in columns if c != "post_id"]
-    if not values:
-        return statuses.select("post_id").distinct()
-    best = F.min_by(F.struct(*values), F.col("received_at")).alias("p")
-    return statuses.groupBy("post_id").agg(best).select("post_id", *[f"p.{c}" for c in values])
+    first = Window.partitionBy("post_id").orderBy("received_at")
+    return (statuses.select("post_id", *values, *([] if "received_at" in values else ["received_at"]))
+                    .withColumn("_n", F.row_number().over(first))
+                    .where(F.col("_n") == 1)
+                    .select("post_id", *values))
 
 
 def track(posts: DataFrame, keywords: str | Iterable[str], text_col: str = "text") -> DataFrame:

@@ -63,3 +63,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write an intermediate table once to the checkpoint folder and read it
+    back, so that several branches of a plan reuse it instead of each
+    recomputing it from the input, and a lost executor does not send the
+    job back to the input."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -23,7 +23,10 @@ def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
     when the line is not a JSON object) and ``kind``."""
     keys = F.json_object_keys(F.col(line_col))
     msg = F.from_json(F.col(line_col), schemas.FEED_MESSAGE, {"mode": "PERMISSIVE"})
-    has = lambda k: F.array_contains(F.col("keys"), k)
+
+    def has(key: str):
+        return F.array_contains(F.col("keys"), key)
+
     numeric_id = F.col("msg.id").isNotNull()
     kind = (F.when(F.col("keys").isNull(), "error")
              .when(has("delete"), "delete")

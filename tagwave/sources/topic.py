@@ -15,15 +15,18 @@ from tagwave.functions import text as tx
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def unique_records(records: DataFrame, topic: str | None = None) -> DataFrame:
+def unique_records(records: DataFrame, topic: str | None = None,
+                   columns: tuple[str, ...] = ("key", "value", "timestamp", "timestampType")) -> DataFrame:
     """Records of one topic, once per (topic, partition, offset).
 
-    Rows sharing that id are copies from an overlapping capture, so any one
-    of them is kept; the topic filter runs first and reaches the scan.
+    Rows sharing that id are exact copies from an overlapping capture, so a
+    hash ``distinct`` over the id and the needed columns removes them
+    (``dropDuplicates`` would keep the other columns with a sort-based
+    aggregate). The topic filter runs first and reaches the scan.
     """
     if topic is not None:
         records = records.where(F.col("topic") == F.lit(topic))
-    return records.dropDuplicates(RECORD_ID)
+    return records.select(*RECORD_ID, *columns).distinct()
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def tokens(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "
 
 def topic_tags(records: DataFrame, topic: str = "trend_tags") -> DataFrame:
     """(ts, hashtag) rows of a topic, the input of the trending jobs."""
-    return tokens(decode(unique_records(records, topic)), keep=("ts",))
+    return tokens(decode(unique_records(records, topic, ("value", "timestamp"))), keep=("ts",))
 
 
 def to_topic(df: DataFrame, topic: str, key: str = "key", value: str = "value") -> DataFrame:
