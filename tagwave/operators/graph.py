@@ -43,23 +43,36 @@ def both_ways(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, cluster): the smallest node of each component, by label
-    propagation until no label changes."""
-    links = materialize(both_ways(edges))
-    labels = materialize(links.select(F.col("src").alias("node")).distinct()
-                              .withColumn("cluster", F.col("node")))
-    for _ in range(max_rounds):
-        offers = links.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "cluster")
-        updated = (labels.unionByName(offers).groupBy("node").agg(F.min("cluster").alias("cluster")))
-        updated = materialize(updated)
-        changed = (updated.join(labels.withColumnRenamed("cluster", "old"), "node")
-                          .where(F.col("cluster") < F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, cluster) of every node of ``edges`` (tag_a, tag_b): the smallest
+    node of its component.
+
+    Star contraction: in turns, every node links its larger neighbours, then
+    its smaller ones, to the smallest node it knows, until each component is
+    a star around its smallest node. Long chains halve with each turn. The
+    minimum is found by an aggregate and joined back, so a node with very
+    many neighbours is never held by one task.
+    """
+    a, b = F.col("tag_a"), F.col("tag_b")
+    links = edges.where(a != b).select(F.greatest(a, b).alias("big"), F.least(a, b).alias("small")).distinct()
+    links, before = materialize(links), None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("big", "small").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("big").alias("node"), F.col("small").alias("cluster")).unionByName(
+                links.select(F.col("small").alias("node"), F.col("small").alias("cluster"))).distinct()
+        before = state
+        around = links.select(F.col("big").alias("node"), F.col("small").alias("other")).unionByName(
+            links.select(F.col("small").alias("node"), F.col("big").alias("other")))
+        least = around.groupBy("node").agg(F.min("other").alias("least")).select(
+            "node", F.least("node", "least").alias("least"))
+        large = (around.join(least, "node").where(F.col("other") > F.col("node"))
+                       .select(F.col("other").alias("big"), F.col("least").alias("small")).distinct())
+        large = materialize(large)
+        least = large.groupBy("big").agg(F.min("small").alias("least"))
+        small = large.join(least, "big").select(F.col("small").alias("big"), F.col("least").alias("small"))
+        links = materialize(small.where(F.col("big") != F.col("small")).unionByName(
+            least.select("big", F.col("least").alias("small"))).distinct())
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
