@@ -12,12 +12,11 @@ suffix only meets those of its own document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tagwave.llm import batches
 from tagwave.llm.words import SPACES, Words, mixed, words_of
@@ -131,32 +130,40 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
             "longest_passage")
 
 
+def measure(docs: DataFrame, text: str = "text", out: str = "measures") -> DataFrame:
+    """``docs`` with the struct ``out`` of ``MEASURES`` of each text; an
+    existing column of that name is replaced."""
+    def run(batch: pa.RecordBatch) -> pa.Array:
+        groups = [_measures(g) for g in batches.by_length(batches.texts(batch, text), 2_000_000)]
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate([np.zeros(0, int), *(g[m] for g in groups)]), pa.int64()) for m in MEASURES],
+            names=list(MEASURES))
+
+    return batches.with_column(docs, StructField(out, StructType([StructField(m, LongType()) for m in MEASURES])),
+                               lambda: run)
+
+
+def fails_base(m: Column) -> Column:
+    """Fewer than 50 words, or over half of them in three-word windows that occur again."""
+    return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+
+
+def repetitive(m: Column) -> Column:
+    """Repeated passages cover over half of the text, or one of them over 35 %."""
+    return (m["n_passage_words"] > MAX_COVERED * m["n_words"]) | (m["longest_passage"] > MAX_LONGEST * m["n_words"])
+
+
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Measures and verdict of every document: doc_id, the columns of
     ``MEASURES``, base_failed and kept.
 
-    A document fails the base rule with fewer than 50 words or when over half
-    of its words lie in three-word windows that occur again; it is also
-    dropped when repeated passages of ten or more words cover over half of
-    it, or one of them over 35 %. A null text has no words and fails. Rows
-    are judged one by one, repeated ones too; other columns are ignored.
+    A document stays unless it fails the base rule or is repetitive. A null
+    text has no words and fails. Rows are judged one by one, repeated ones
+    too; columns other than key and text are ignored.
     """
-    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            done = 0
-            for group in batches.by_length(batches.texts(batch, "text"), 2_000_000):
-                found = _measures(group)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(group)),
-                                                  *(pa.array(found[m].astype(np.int64)) for m in MEASURES)],
-                                                 names=["doc_id", *MEASURES])
-                done += len(group)
-
-    measured = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        run, "doc_id bigint, " + ", ".join(f"{m} bigint" for m in MEASURES))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    repetitive = ((F.col("n_passage_words") > MAX_COVERED * F.col("n_words"))
-                  | (F.col("longest_passage") > MAX_LONGEST * F.col("n_words")))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repetitive)
+    m = F.col("measures")
+    return measure(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))).select(
+        "doc_id", "measures.*", fails_base(m).alias("base_failed"), (~fails_base(m) & ~repetitive(m)).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tagwave.llm import batches, suffix_merge
 from tagwave.llm.words import Rolling, mixed
@@ -289,44 +290,48 @@ def _late_windows(shared: np.ndarray, before: np.ndarray, holders: np.ndarray, l
     return np.concatenate(rows), np.concatenate(backs)
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) of every document.
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept, carried) of every document.
 
     ``kept`` holds the UTF-8 bytes of the text without those covered by a
     string of ``LENGTH`` bytes that also starts in a document of smaller id;
     a cut can fall inside a character. Strings are judged on the input. Null
     and empty texts have no bytes. Rows that share an id are copies of one
     document and never cost each other anything; a null id is the smallest.
-    Other columns are ignored.
+    The struct ``carried`` has the columns named in ``carry``; others are ignored.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("doc_id"), F.col(text).alias("text"))
+    carried = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("doc_id"), F.col(text).alias("text"),
+                          F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
+    texts = carried.select("doc_id", "text")
     marks = (shared_anchors(texts, buckets).groupBy("doc_id")
              .agg(F.flatten(F.collect_list("marks")).alias("marks")))
     spans = (repeated_spans(texts.join(marks, "doc_id"), buckets).groupBy("doc_id")
              .agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
-    def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            sizes, removed, runs, kept = [], [], [], []
-            for data, found in zip(batches.texts(batch, "text"), batch.column(2), strict=True):
-                data = data.encode("utf-8", "surrogatepass")
-                at, rest, count = 0, [], 0
-                for begin, end in sorted((s >> 32, s & 0xFFFFFFFF) for s in found.as_py() or ()):
-                    if begin > at or not count:
-                        rest.append(data[at:begin])
-                        count += 1
-                    at = max(at, end)
-                kept.append(b"".join([*rest, data[at:]]))
-                sizes.append(len(data))
-                removed.append(len(data) - len(kept[-1]))
-                runs.append(count)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs)), pa.array(kept, pa.binary())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    schema = StructType([StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
+                        + [StructField("kept", BinaryType())])
+    whole = carried.join(spans, "doc_id", "left")
+    return batches.with_column(whole, StructField("cut", schema), lambda: _cut).select("doc_id", "cut.*", "carried")
+
+
+def _cut(batch: pa.RecordBatch) -> pa.Array:
+    """The columns ``text`` without the bytes of ``spans``, and how much went."""
+    sizes, removed, runs, kept = [], [], [], []
+    for data, found in zip(batches.texts(batch, "text"), batch.column("spans"), strict=True):
+        data = data.encode("utf-8", "surrogatepass")
+        at, count, rest = 0, 0, []
+        for begin, end in sorted((s >> 32, s & 0xFFFFFFFF) for s in found.as_py() or ()):
+            if begin > at or not count:
+                rest.append(data[at:begin])
+                count += 1
+            at = max(at, end)
+        kept.append(b"".join([*rest, data[at:]]))
+        sizes.append(len(data))
+        removed.append(len(data) - len(kept[-1]))
+        runs.append(count)
+    return pa.StructArray.from_arrays([*(pa.array(x, pa.int64()) for x in (sizes, removed, runs)),
+                                       pa.array(kept, pa.binary())], names=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
