@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagwave.llm import batches
@@ -33,6 +33,9 @@ SIMILAR_PERCENT = 75
 #: Bands and places in each: two sets with 75 % overlap miss each other once in 200,000 times.
 BANDS, ROWS = 32, 4
 PLACES = BANDS * ROWS
+#: Two bits of every place go into a pocket sketch of four 64-bit numbers. Sets with 75 % overlap differ in
+#: 24 of its 128 places on average, and in more than 46 once in a million times.
+POCKET, MOST_DIFFERENT = 4, 46
 _FRACTION = np.uint64(48)
 _UNSET = np.uint64(2**64 - 1)
 
@@ -77,8 +80,24 @@ def signatures(doc: np.ndarray, elements: np.ndarray, count: int) -> np.ndarray:
     return best.reshape(count, PLACES)
 
 
+def pockets(places: np.ndarray) -> np.ndarray:
+    """The pocket sketches of signatures."""
+    bits = (mixed(places) & np.uint64(3)).reshape(len(places), POCKET, -1)
+    return (bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+
+
+def different(a: str, b: str) -> Column:
+    """In how many places the pocket sketches of two columns differ."""
+    marks = F.lit(0x5555555555555555)
+    total = F.lit(0)
+    for k in range(POCKET):
+        changed = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        total = total + F.bit_count(changed.bitwiseOR(F.shiftrightunsigned(changed, 1)).bitwiseAND(marks))
+    return total
+
+
 def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, set_id, bands) of every document.
+    """(doc_id, n_shingles, set_id, bands, pocket) of every document.
 
     ``set_id`` is equal for equal sets; ``bands`` has a number for each band
     of the signature. A document without words has neither.
@@ -93,8 +112,8 @@ def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                 for k in range(2):
                     np.add.at(sums[k], doc, mixed(elements + np.uint64(k << 50)))
                 bands = np.zeros((len(group), BANDS), dtype=np.uint64)
-                for r, values in enumerate(np.moveaxis(
-                        signatures(doc, elements, len(group)).reshape(-1, BANDS, ROWS), 2, 0)):
+                places = signatures(doc, elements, len(group))
+                for r, values in enumerate(np.moveaxis(places.reshape(-1, BANDS, ROWS), 2, 0)):
                     bands += mixed(values + np.uint64(r))
                 bands = mixed(bands + np.arange(BANDS, dtype=np.uint64))
                 empty = sizes == 0
@@ -102,11 +121,12 @@ def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                 lists = batches.list_array(bands[~empty].reshape(-1).view(np.int64), np.where(empty, 0, BANDS))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(done, len(group)), pa.array(sizes.astype(np.int64)), pa.array(set_ids, pa.string()),
-                     lists], names=["doc_id", "n_shingles", "set_id", "bands"])
+                     lists, batches.list_array(pockets(places).reshape(-1).view(np.int64), np.full(len(group), POCKET))],
+                    names=["doc_id", "n_shingles", "set_id", "bands", "pocket"])
                 done += len(group)
 
     return docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_id string, bands array<bigint>")
+        run, "doc_id bigint, n_shingles bigint, set_id string, bands array<bigint>, pocket array<bigint>")
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
@@ -138,10 +158,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketches = materialize(sketch(texts))
     # documents with equal sets are one class, which its smallest id stands for
     classes = materialize(sketches.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")))
-    banded = classes.where("doc_id is not null").select("doc_id", "n", F.explode("bands").alias("band"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        F.first("pocket").alias("pocket")))
+    banded = classes.where("doc_id is not null").select(
+        "doc_id", "n", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
-    members = materialize(banded.join(shared, "band"))
+    members = materialize(banded.join(shared, "band").join(classes.select("doc_id", "pocket"), "doc_id"))
     involved = members.select("doc_id").distinct()
     # a repeated id may carry several texts; the class of its smallest set stands for it
     sets = materialize(full_sets(texts.join(involved, "doc_id")).dropDuplicates(["doc_id"]))
@@ -155,8 +177,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def _verified_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (tag_a, tag_b) that connect all similar documents of each band.
 
-    Each turn compares a band's documents with its next pivots, twice as many
-    as before, and drops these: all their pairs are known. Bands whose
+    Each turn compares a band's documents with its next pivots, more each
+    time, and drops these: all their pairs are known. Bands whose
     documents are in one component need no further comparison.
     """
     links, pivots = None, 1
@@ -167,6 +189,7 @@ def _verified_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = (members.alias("m").join(chosen.alias("p"), "band")
                  .where("m.doc_id > p.doc_id" + (" and m.label != p.label" if known else ""))
                  .where(f"100 * least(m.n, p.n) >= {SIMILAR_PERCENT} * greatest(m.n, p.n)")
+                 .where(different("m.pocket", "p.pocket") <= MOST_DIFFERENT)
                  .select(F.col("p.doc_id").alias("tag_a"), F.col("m.doc_id").alias("tag_b")).distinct())
         one = pairs.join(sets.withColumnRenamed("elements", "of_b"), F.col("tag_b") == F.col("doc_id")).drop("doc_id")
         both = one.join(sets.withColumnRenamed("elements", "of_a"), F.col("tag_a") == F.col("doc_id"))
@@ -175,14 +198,14 @@ def _verified_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         found = similar.select("tag_a", "tag_b")
         links = materialize(found if links is None else links.unionByName(found))
         labels = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("cluster", "label")
-        rest = (ranked.where(F.col("turn") > pivots).select("band", "doc_id", "n").join(labels, "doc_id", "left")
+        rest = (ranked.where(F.col("turn") > pivots).select("band", "doc_id", "n", "pocket").join(labels, "doc_id", "left")
                       .withColumn("label", F.coalesce("label", "doc_id")))
         open_bands = rest.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
             "low != high").select("band")
         members = materialize(rest.join(open_bands, "band"))
         if members.isEmpty():
             return links
-        pivots *= 2
+        pivots *= 8
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -39,7 +40,8 @@ INSIDE = LENGTH - ANCHOR + 1
 LEFT = INSIDE - 1
 #: A suffix's key: eight bytes for the anchor string, then the bytes after it.
 KEY = 8 + LENGTH - ANCHOR
-GROUP_BYTES = 2_000_000
+#: Characters of text looked at together: few enough for the processor's cache.
+GROUP_CHARS = 400_000
 
 
 class Anchors:
@@ -116,7 +118,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in rows:
             ids = np.array(batch.column(0).to_pylist(), dtype=np.int64)
             marks, holders, done = [], [], 0
-            for group in batches.by_length(batches.texts(batch, "text"), GROUP_BYTES):
+            for group in batches.by_length(batches.texts(batch, "text"), GROUP_CHARS):
                 found = Anchors([t.encode("utf-8", "surrogatepass") for t in group])
                 marks.append(_marks(found.hashes))
                 holders.append(ids[done:done + len(group)][found.doc])
@@ -190,7 +192,7 @@ def repeated_spans(marked: DataFrame, buckets: int) -> DataFrame:
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             ids, done, parts = np.array(batch.column(0).to_pylist(), dtype=np.int64), 0, []
-            for group in batches.by_length(batches.texts(batch, "text"), GROUP_BYTES):
+            for group in batches.by_length(batches.texts(batch, "text"), GROUP_CHARS):
                 found = Anchors([t.encode("utf-8", "surrogatepass") for t in group])
                 _keep_marked(found, batch.column(2).slice(done, len(group)))
                 context = mixed(Rolling(found.data).of(found.first, found.last + LENGTH)
@@ -218,7 +220,8 @@ def repeated_spans(marked: DataFrame, buckets: int) -> DataFrame:
         if not sent:
             return known
         runs, rest = [], []
-        for shared, own, *others in sent:
+        for run in sent:
+            shared, own, *others = map(zstandard.decompress, run)
             shared = np.frombuffer(shared, dtype=np.uint8)
             runs.append((suffix_merge.front_decode(shared, np.frombuffer(own, dtype=np.uint8), KEY), shared))
             rest.append([np.frombuffer(x, dtype=kind) for x, kind in zip(others, _RUN_TYPES, strict=True)])
@@ -260,7 +263,7 @@ def _runs(holders, keys, before, at, low, high, buckets: int) -> Iterator[pa.Rec
         run = [*suffix_merge.front_code(keys[a:b]), *(x.astype(kind) for x, kind in zip(columns, _RUN_TYPES, strict=True))]
         yield _rows(bucket=pa.array([int(bucket[a])]), doc_id=pa.nulls(1, pa.int64()),
                     spans=pa.nulls(1, pa.list_(pa.int64())),
-                    run=pa.array([[x.tobytes() for x in run]], pa.list_(pa.binary())))
+                    run=pa.array([[zstandard.compress(x.tobytes()) for x in run]], pa.list_(pa.binary())))
 
 
 def _late_windows(shared: np.ndarray, before: np.ndarray, holders: np.ndarray, low: np.ndarray,
