@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = around.groupBy("node").agg(F.min("other").alias("least")).select(
             "node", F.least("node", "least").alias("least"))
         large = (around.join(least, "node").where(F.col("other") > F.col("node"))
-                       .select(F.col("other").alias("big"), F.col("least").alias("small")).distinct())
+                       .select(F.col("other").alias("big"), F.col("least").alias("small")))
         large = materialize(large)
         least = large.groupBy("big").agg(F.min("small").alias("least"))
         small = large.join(least, "big").select(F.col("small").alias("big"), F.col("least").alias("small"))
