@@ -8,13 +8,15 @@ space in which a linear machine works (the Nyström method).
 
 Training texts are labelled as a whole. A clean text has clean words only; of
 a toxic one, the word that the machine finds worst so far stands for it, and
-training repeats until these settle. A text is as toxic as its worst word.
+training repeats until these settle. A text is judged by its three worst
+words: one plain insult is enough, and so are several words close to one.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,8 @@ PART = 500
 LETTERS, DECAY = 3, 0.6
 #: Letters of a word that count; longer ones are cut into overlapping pieces.
 LONGEST = 16
+#: Words of a text that decide.
+WORST = 3
 THRESHOLD = 0.3
 REMEMBERED = 1_500_000
 _NOISE = re.compile(r"[\W\d_]+")
@@ -103,7 +107,7 @@ class Machine:
     landmarks: list[str]
     weights: np.ndarray         #: for the normalised kernel with each landmark
     offset: float
-    slope: float
+    slopes: np.ndarray          #: for the margins of a text's worst words
     shift: float
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
@@ -116,7 +120,7 @@ class Machine:
         return out
 
     def worst(self, texts: list[str]) -> np.ndarray:
-        """The highest margin among each text's words."""
+        """The highest margins among each text's different words, from the top."""
         split = [set(t.split()) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -125,11 +129,12 @@ class Machine:
         different = list({p for ps in pieces for p in ps})
         margins = dict(zip(different, self.margins(different).tolist(), strict=True))
         self.known.update((w, max(map(margins.__getitem__, ps))) for w, ps in zip(new, pieces, strict=True))
-        return np.array([max(map(self.known.__getitem__, ws), default=self.offset) for ws in split])
+        none = [min(self.offset, -1.0)] * WORST
+        return np.array([(nlargest(WORST, map(self.known.__getitem__, ws)) + none)[:WORST] for ws in split])
 
     def score(self, texts: list[str]) -> np.ndarray:
         """From 0 to 1; the higher, the likelier toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(texts) + self.shift, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(self.worst(texts) @ self.slopes + self.shift, -50, 50)))
 
 
 def cut(word: str) -> list[str]:
@@ -156,7 +161,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Machine:
     """Fit a machine on labelled texts. With one class alone, every text gets its rate."""
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not 0 < toxic.sum() < len(toxic):
-        return Machine([], np.zeros(0, np.float32), 0.0, 0.0, float(np.log(rate / (1 - rate))))
+        return Machine([], np.zeros(0, np.float32), 0.0, np.zeros(WORST), float(np.log(rate / (1 - rate))))
     words = [{p for w in set(t.split()) for p in cut(letters(w)) if len(p) >= LETTERS} for t in texts]
     counts = pd.DataFrame([(w, y) for ws, y in zip(words, toxic.tolist(), strict=True) for w in ws], columns=["word", "toxic"])
     seen = counts.groupby("word")["toxic"].agg(["sum", "count"])
@@ -177,8 +182,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Machine:
         witnesses = np.array([max((place[w] for w in ws), key=standing.__getitem__) for ws in toxic_words])
         weights, offset = _train(points[witnesses], clean_points)
         standing = points @ weights + offset
-    machine = Machine(landmarks, (mapping @ weights).astype(np.float32), float(offset), 1.0, 0.0)
-    machine.slope, machine.shift = _calibrate(machine.worst(texts), toxic)
+    machine = Machine(landmarks, (mapping @ weights).astype(np.float32), float(offset), np.ones(WORST), 0.0)
+    machine.slopes, machine.shift = _calibrate(machine.worst(texts), toxic)
     machine.known = {}
     return machine
 
@@ -199,16 +204,15 @@ def _train(bad: np.ndarray, good: np.ndarray, rounds: int = 400, strength: float
     return weights[:-1], weights[-1]
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of the logistic curve from margin to probability."""
-    mean, spread = margins.mean(), margins.std() + 1e-9
+def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slopes and shift of the logistic curve from margins to probability."""
+    mean, spread = margins.mean(axis=0), margins.std(axis=0) + 1e-9
     x, y = np.column_stack([(margins - mean) / spread, np.ones(len(margins))]), toxic.astype(float)
-    w = np.zeros(2)
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(2)
-        w -= np.linalg.solve(curve, x.T @ (p - y) + 0.5 * w)
-    return max(w[0], 0.0) / spread, w[1] - max(w[0], 0.0) * mean / spread
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(len(w)), x.T @ (p - y) + 0.5 * w)
+    return w[:-1] / spread, w[-1] - w[:-1] @ (mean / spread)
 
 
 def score(docs: DataFrame, machine: Machine, text: str = "text", out: str = "score") -> DataFrame:
