@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 
+#: Text that Spark hands to a Python worker at a time. Workers hold a few copies of a batch.
+BATCH_BYTES = 16 << 20
+
+
+def bound(docs: DataFrame) -> DataFrame:
+    """Keep the session's Arrow batches to ``BATCH_BYTES``, however long the texts are."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs
+
+
 def texts(batch: pa.RecordBatch, name: str) -> list[str]:
     """The strings of a column, null as the empty text."""
     return [x or "" for x in batch.column(name).to_pylist()]
@@ -52,4 +62,4 @@ def with_column(docs: DataFrame, field: StructField,
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in places), compute(batch)], names=names)
 
-    return docs.mapInArrow(run, schema)
+    return bound(docs).mapInArrow(run, schema)

@@ -154,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     if their texts are similar; a null key is never the smallest. Columns
     other than key and text are ignored.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = batches.bound(docs).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sketches = materialize(sketch(texts))
     # documents with equal sets are one class, which its smallest id stands for
     classes = materialize(sketches.where("set_id is not null").groupBy("set_id").agg(

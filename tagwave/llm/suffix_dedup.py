@@ -304,7 +304,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", car
     The struct ``carried`` has the columns named in ``carry``; others are ignored.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    carried = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("doc_id"), F.col(text).alias("text"),
+    carried = batches.bound(docs).select(F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("doc_id"), F.col(text).alias("text"),
                           F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     texts = carried.select("doc_id", "text")
     marks = (shared_anchors(texts, buckets).groupBy("doc_id")

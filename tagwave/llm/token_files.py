@@ -193,7 +193,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str =
         if keys:
             yield close()
 
-    ordered = (docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("key"), F.col(text).alias("text"))
+    ordered = (batches.bound(docs).select(F.coalesce(F.col(key).cast("long"), F.lit(-2**63)).alias("key"), F.col(text).alias("text"))
                    .repartitionByRange("key").sortWithinPartitions("key"))
     ordered.mapInArrow(segments, FILE_SCHEMA).write.mode("errorifexists").parquet(folder)
 
