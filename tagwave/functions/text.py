@@ -75,6 +75,27 @@ def mentions(text: Column, keywords: str | Iterable[str]) -> Column:
     return F.coalesce(prefilter & lowered.rlike(keyword_regex(words)), F.lit(False))
 
 
+def match_keys(text: Column) -> Column:
+    """The different words and other characters of the lower-cased text: what
+    a text and a keyword it mentions have in common (see :func:`match_key`)."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARS}]+|[^{WORD_CHARS}\\s]"), 0))
+
+
+def match_key(keyword: Column) -> Column:
+    """The first word of a lower-cased keyword, or its first character if it
+    has none. No word character stands next to a mentioned keyword, so this
+    is a whole word of the text."""
+    word = F.regexp_extract(keyword, f"[{WORD_CHARS}]+", 0)
+    return F.when(word != "", word).otherwise(F.substring(keyword, 1, 1))
+
+
+def mentions_keyword(text: Column, keyword: Column) -> Column:
+    """Whether a text that shares the keyword's match key mentions it. Only
+    keywords with other characters than those of a word need a look at the text."""
+    quoted = F.concat(F.lit(f"(?<![{WORD_CHARS}])\\Q"), keyword, F.lit(f"\\E(?![{WORD_CHARS}])"))
+    return keyword.rlike(f"^[{WORD_CHARS}]+$") | F.regexp_like(F.lower(text), quoted)
+
+
 def matched_keywords(text: Column, keywords: str | Iterable[str]) -> Column:
     """The distinct keywords that the text mentions, as an array.
 
@@ -123,8 +144,3 @@ def extract_hashtags(text: Column) -> Column:
 def terms(value: Column) -> Column:
     """Lower-cased words of a value, as a search index would split it."""
     return F.regexp_extract_all(F.lower(value), F.lit(TERM_PATTERN), 0)
-
-
-def text_form(text: Column) -> Column:
-    """Lower-cased text with runs of white space made one space, trimmed."""
-    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))

@@ -75,7 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             least.select("big", F.col("least").alias("small"))).distinct())
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
     """(node, score) of the weighted undirected graph: the fixed point of
     s(a) = (1-d)/N + d * sum over neighbours b of s(b) w(a,b) / W(b)."""
     links = both_ways(edges, "posts")
@@ -97,5 +97,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
                     .agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0])
         scores = nxt
         if delta is not None and delta < tol:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"the ranking still moves by {delta} after {max_rounds} rounds")

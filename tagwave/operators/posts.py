@@ -34,6 +34,27 @@ def track(posts: DataFrame, keywords: str | Iterable[str], text_col: str = "text
     return posts.where(tx.mentions(F.col(text_col), keywords))
 
 
+def tracked_posts(statuses: DataFrame, keywords: str | Iterable[str], columns: Sequence[str]) -> DataFrame:
+    """The unique posts that mention any keyword, with the given columns.
+
+    Whether a copy matches is found before copies are compared, so the text
+    itself is not shuffled. The earliest copy decides.
+    """
+    flagged = statuses.withColumn("_match", tx.mentions(F.col("text"), keywords))
+    return unique_posts(flagged, [*columns, "_match"]).where("_match").drop("_match")
+
+
+def match_posts(posts: DataFrame, keywords: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every post of ``posts`` (post_id, text, ...) with every row of
+    ``keywords`` (keyword, ...) whose keyword it mentions.
+
+    A join on the words of the text, so there can be any number of keywords.
+    """
+    keyed = posts.select("post_id", *columns, "text", F.explode(tx.match_keys(F.col("text"))).alias("_key"))
+    return (keyed.join(keywords.withColumn("_key", tx.match_key(F.col("keyword"))), "_key")
+                 .where(tx.mentions_keyword(F.col("text"), F.col("keyword"))).drop("_key", "text"))
+
+
 def explode_tags(posts: DataFrame, keep: Sequence[str] = ("post_id", "ts"),
                  tags_col: str = "hashtags") -> DataFrame:
     """One row per hashtag entity, repeats kept, with its 0-based position.
@@ -49,8 +70,6 @@ def explode_tags(posts: DataFrame, keep: Sequence[str] = ("post_id", "ts"),
 def post_tags(statuses: DataFrame, keep: Sequence[str] = ("post_id", "ts"),
               keywords: str | Iterable[str] | None = None) -> DataFrame:
     """Normalised hashtags of the unique posts, optionally of keyword posts only."""
-    needed = list(dict.fromkeys([*keep, "hashtags"] + (["text"] if keywords else [])))
-    posts = unique_posts(statuses, needed)
-    if keywords:
-        posts = track(posts, keywords)
+    needed = [c for c in dict.fromkeys([*keep, "hashtags"]) if c != "post_id"]
+    posts = tracked_posts(statuses, keywords, needed) if keywords else unique_posts(statuses, needed)
     return explode_tags(posts, keep)

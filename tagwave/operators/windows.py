@@ -51,10 +51,9 @@ def rule_window_counts(tags: DataFrame, length_col: str, slide_col: str,
 def window_span(ends: DataFrame, slide_s: int, col: str = "window_end") -> DataFrame:
     """Every window end from the first to the last present, one row each.
 
-    The bounds come from a one-row aggregate and the sequence is generated
-    by Spark; nothing is collected to the driver.
+    Only the two bounds reach the driver; the ends between them are a range
+    that Spark generates in parallel.
     """
-    bounds = ends.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    step = F.expr(f"INTERVAL {int(slide_s)} SECONDS")
-    return (bounds.where(F.col("lo").isNotNull())
-                  .select(F.explode(F.sequence("lo", "hi", step)).alias(col)))
+    low, high = ends.agg(F.unix_micros(F.min(col)), F.unix_micros(F.max(col))).first()
+    span = ends.sparkSession.range(low or 0, 0 if low is None else high + 1, int(slide_s) * timebins.MICROS)
+    return span.select(F.timestamp_micros("id").alias(col))

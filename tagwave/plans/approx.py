@@ -46,7 +46,7 @@ def approx_tags_per_post_quantiles(spark: SparkSession, base: str,
     """Approximate median, 90th and 99th percentile of tags per post, per hour."""
     prepare(spark)
     posts = po.unique_posts(read_table(spark, base, "statuses"), ["ts", "hashtags"])
-    n = F.coalesce(F.size("hashtags"), F.lit(0)).cast("int")
+    n = F.when(F.col("hashtags").isNull(), 0).otherwise(F.size("hashtags"))
     per_hour = posts.groupBy(timebins.floor_time(F.col("ts"), 3600).alias("hour")).agg(
         F.percentile_approx(n, [float(q) for q in qs], 10_000).alias("values"),
         F.count(F.lit(1)).alias("posts"))

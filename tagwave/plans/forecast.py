@@ -27,11 +27,11 @@ def minute_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_from(minutes: DataFrame, as_of: int, history: int = 30, horizon: int = 10,
-                  popular: int = 20) -> DataFrame:
+                  least: int = 20) -> DataFrame:
     """Forecast minutes as_of+1 .. as_of+horizon from minutes up to as_of."""
     past = minutes.where((F.col("m") > as_of - history) & (F.col("m") <= as_of))
     top = (past.groupBy("hashtag").agg(F.sum("cnt").alias("total"))
-               .orderBy(F.col("total").desc(), F.col("hashtag")).limit(popular))
+               .where(F.col("total") >= least))
     grid = top.select("hashtag", F.explode(F.sequence(F.lit(as_of - history + 1), F.lit(as_of))).alias("m"))
     filled = grid.join(past, ["hashtag", "m"], "left").withColumn("cnt", F.coalesce("cnt", F.lit(0)))
     fit = filled.groupBy("hashtag").agg(
@@ -46,21 +46,21 @@ def forecast_from(minutes: DataFrame, as_of: int, history: int = 30, horizon: in
 
 
 def tag_volume_forecast(spark: SparkSession, base: str, history: int = 30, horizon: int = 10,
-                        popular: int = 20) -> DataFrame:
-    """Per popular tag, forecast counts of each of the next ten minutes."""
+                        least: int = 20) -> DataFrame:
+    """Per tag used at least ``least`` times in the history, forecast counts of each of the next ten minutes."""
     prepare(spark)
     minutes = minute_counts(spark, base)
     last = minutes.agg(F.max("m")).first()[0]
-    return forecast_from(minutes, int(last), history, horizon, popular)
+    return forecast_from(minutes, int(last), history, horizon, least)
 
 
-def backtest(spark: SparkSession, base: str, history: int = 30, horizon: int = 10, popular: int = 20) -> dict:
+def backtest(spark: SparkSession, base: str, history: int = 30, horizon: int = 10, least: int = 20) -> dict:
     """Mean absolute error of the forecast and of a flat recent-mean
     forecast over the last ``horizon`` minutes, held out."""
     minutes = minute_counts(spark, base)
     last = int(minutes.agg(F.max("m")).first()[0])
     as_of = last - horizon
-    fc = forecast_from(minutes, as_of, history, horizon, popular).withColumn(
+    fc = forecast_from(minutes, as_of, history, horizon, least).withColumn(
         "m", (F.unix_seconds("minute") / 60).cast("long"))
     actual = fc.join(minutes, ["hashtag", "m"], "left").withColumn("cnt", F.coalesce("cnt", F.lit(0)))
     row = actual.agg(F.avg(F.abs(F.col("forecast") - F.col("cnt"))).alias("mae"),

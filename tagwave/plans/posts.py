@@ -12,7 +12,6 @@ from tagwave.operators import keys as ky
 from tagwave.operators import posts as po
 from tagwave.operators import ranking
 from tagwave.plans import sqlparts as sp
-from tagwave.plans.trends import MAX_RULES, _bounded_rows
 from tagwave.session import prepare
 from tagwave.sources.tables import read_table
 
@@ -176,10 +175,9 @@ def top_posters(spark: SparkSession, base: str, keywords: str = "india", k: int
     k best and only those meet in the last task.
     """
     prepare(spark)
-    posts = po.track(po.unique_posts(read_table(spark, base, "statuses"), ["user_id", "text", "hashtags"]),
-                     keywords)
+    posts = po.tracked_posts(read_table(spark, base, "statuses"), keywords, ["user_id", "hashtags"])
     per_user = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("posts"),
-                                            F.sum(F.coalesce(F.size("hashtags"), F.lit(0))).cast("long")
+                                            F.sum(F.when(F.col("hashtags").isNull(), 0).otherwise(F.size("hashtags"))).cast("long")
                                             .alias("tags"))
     best = per_user.orderBy(F.col("posts").desc(), F.col("user_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("posts").desc(), F.col("user_id").asc())).cast("long")
@@ -194,19 +192,15 @@ SELECT rnk, user_id, posts, tags FROM (
 WHERE rnk <= 100"""
 
 
-def rule_keywords(spark: SparkSession, base: str) -> list[str]:
-    """Distinct lower-cased words of every rule's keyword list (a small,
-    size-checked configuration table)."""
-    rules = read_table(spark, base, "track_rules").select("keywords")
-    rows = _bounded_rows(rules, MAX_RULES, "track_rules")
-    return tx.parse_keywords([r["keywords"] for r in rows])
+def rule_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """(keyword): the different lower-cased words of every rule's keyword list."""
+    words = F.explode(F.split(F.lower("keywords"), " +"))
+    return read_table(spark, base, "track_rules").select(words.alias("keyword")).where("keyword != ''").distinct()
 
 
 def _keyword_posts(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
-    words = rule_keywords(spark, base)
-    posts = po.unique_posts(read_table(spark, base, "statuses"), list(dict.fromkeys([*columns, "text"])))
-    posts = posts.where(tx.mentions(F.col("text"), words))
-    return posts.withColumn("keyword", F.explode(tx.matched_keywords(F.col("text"), words)))
+    posts = po.unique_posts(read_table(spark, base, "statuses"), [*columns, "text"])
+    return po.match_posts(posts, rule_keywords(spark, base), columns)
 
 
 def keyword_volume(spark: SparkSession, base: str) -> DataFrame:
@@ -274,7 +268,7 @@ def lang_top_tags(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     counts = po.explode_tags(tagged, keep=["lang"]).groupBy("lang", "hashtag").agg(
         F.count(F.lit(1)).alias("cnt"))
     top = ranking.top_k(counts, ["lang"], k)
-    joined = top.join(F.broadcast(shares), top["lang"].eqNullSafe(shares["share_lang"]))
+    joined = top.join(shares, top["lang"].eqNullSafe(shares["share_lang"]))
     return joined.select("lang", "rnk", "hashtag", "cnt", "share")
 
 

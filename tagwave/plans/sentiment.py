@@ -44,7 +44,7 @@ def build_pipeline(top_words: int = 25) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="body", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}_']+", gaps=False),
-        CountVectorizer(inputCol="words", outputCol="tf", minDF=3, binary=True),
+        CountVectorizer(inputCol="words", outputCol="tf", minDF=3, binary=True, vocabSize=2**31 - 1),
         selector,
         LogisticRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.01,
                            family="multinomial"),

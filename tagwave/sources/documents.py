@@ -29,6 +29,12 @@ DATE_SHAPE = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 
+def one_value(text: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it. The JSON
+    functions stop reading at the value's end."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def current(docs: DataFrame) -> DataFrame:
     """One row per doc_id: the version with the highest seq_no, and the
     number of stored versions."""
@@ -63,7 +69,7 @@ def parse(docs: DataFrame, source_col: str = "source") -> DataFrame:
                 .withColumn("hashtags", F.col("_src.hashtags"))
                 .withColumn("counts", counts_of(raw))
                 .withColumn("updated_date", F.col("_src.UpdatedDate"))
-                .withColumn("is_object", F.json_object_keys(F.col(source_col)).isNotNull())
+                .withColumn("is_object", one_value(F.col(source_col)) & F.json_object_keys(F.col(source_col)).isNotNull())
                 .withColumn("entries_shape", F.ltrim(raw).startswith("["))
                 .drop("_src"))
 

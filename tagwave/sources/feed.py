@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwave.functions import text as tx
-from tagwave.sources import schemas
+from tagwave.sources import documents, schemas
 
 KINDS = ("post", "delete", "limit", "scrub_geo", "stall", "error")
 
@@ -21,7 +21,7 @@ KINDS = ("post", "delete", "limit", "scrub_geo", "stall", "error")
 def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``msg`` (the parsed message), ``keys`` (its top-level keys, null
     when the line is not a JSON object) and ``kind``."""
-    keys = F.json_object_keys(F.col(line_col))
+    keys = F.when(documents.one_value(F.col(line_col)), F.json_object_keys(F.col(line_col)))
     msg = F.from_json(F.col(line_col), schemas.FEED_MESSAGE, {"mode": "PERMISSIVE"})
 
     def has(key: str):

@@ -46,7 +46,8 @@ class WindowTrends:
         self.delay_s = delay_s
         self.print_report = print_report
         self.tables = BatchTables(spark, f"{self.out}/tables", {
-            "counts": COUNTS, "progress": PROGRESS, "late": LATE, "snapshots": schemas.SNAPSHOT})
+            "counts": COUNTS, "progress": PROGRESS, "late": LATE, "snapshots": schemas.SNAPSHOT,
+            "closing": schemas.SNAPSHOT})
 
     # -- stream -----------------------------------------------------------
     def counts_stream(self, records: DataFrame, topic: str) -> DataFrame:
@@ -76,12 +77,14 @@ class WindowTrends:
         self._publish(batch_id, closed_until, changed)
 
     def finish(self) -> None:
-        """Publish every window still open: the input is exhausted."""
-        last = self.tables.read("progress").agg(F.max("batch_id")).first()[0]
-        batch_id = (last if last is not None else -1) + 1
-        self.tables.write("progress", self.spark.createDataFrame([], PROGRESS), batch_id)
-        self.tables.write("counts", self.spark.createDataFrame([], COUNTS), batch_id)
-        self._publish(batch_id, None, None)
+        """Publish every window still open: the input is exhausted for now.
+
+        These snapshots lie beside those of the stream's batches, under the
+        last batch's number, so a stream that goes on later replaces none of
+        them until it publishes the same window."""
+        last = self.tables.read("counts").agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self._publish(last, None, None)
 
     def _publish(self, batch_id: int, closed_until, changed: DataFrame | None) -> None:
         counts = self.tables.latest("counts", ["window_end", "hashtag"], upto=batch_id)
@@ -90,7 +93,8 @@ class WindowTrends:
         span = windows.window_span(ends, self.slide_s)
         if closed_until is not None:
             span = span.where(F.col("window_end") <= closed_until)
-        emitted = self.tables.read("snapshots", before=batch_id).select("window_end").distinct()
+        published = self.tables.read("snapshots", before=batch_id + (changed is None))
+        emitted = published.select("window_end").distinct()
         fresh = span.join(emitted, "window_end", "left_anti")
         if changed is not None:
             late = changed.join(emitted, "window_end", "left_semi")
@@ -111,15 +115,18 @@ class WindowTrends:
             F.coalesce("hashtags", snapshots._empty("tags")).alias("hashtags"),
             F.coalesce("counts", snapshots._empty("counts")).alias("counts"),
             F.coalesce("entries", snapshots._empty("entries")).alias("entries"), "total")
-        self.tables.write("snapshots", snaps, batch_id)
+        table = "closing" if changed is None else "snapshots"
+        self.tables.write(table, snaps, batch_id)
         if self.print_report:
-            published = self.tables.read("snapshots", upto=batch_id).where(F.col("batch_id") == batch_id)
+            published = self.tables.read(table, upto=batch_id).where(F.col("batch_id") == batch_id)
             snapshots.print_report(snapshots.report(published, self.length_s))
 
     # -- results ----------------------------------------------------------
     def snapshots(self) -> DataFrame:
         """The latest published snapshot of every window."""
-        return self.tables.latest("snapshots", ["snapshot_id"]).select(*SNAPSHOT_COLS)
+        written = self.tables.read("snapshots").unionByName(self.tables.read("closing"))
+        latest = F.max_by(F.struct(*SNAPSHOT_COLS), "batch_id").alias("s")
+        return written.groupBy("snapshot_id").agg(latest).select("s.*")
 
     def late_rows(self) -> DataFrame:
         """(window, tag) counts that changed after the window was published."""

@@ -7,7 +7,8 @@ import json
 from pyspark.sql import functions as F
 
 from tagwave.functions import text as tx
-from tagwave.operators import audit, snapshots, windows
+from tagwave.operators import audit, graph, snapshots, windows
+from tagwave.operators import posts as po
 from tagwave.sources import feed as fd
 
 T0 = dt.datetime(2024, 1, 1)
@@ -110,3 +111,25 @@ def test_delivery_statuses(spark):
     assert rows == {"0": (1, 1, "ok"), "4": (1, 1, "ok"), "1": (1, 2, "duplicated"), "2": (1, 0, "lost"),
                     "3": (1, 0, "lost"), "5": (1, 0, "lost"), "9": (0, 1, "unexpected"),
                     None: (0, 1, "unexpected")}
+
+
+def test_text_after_an_object_is_an_error(spark):
+    lines = ['{"id": 1}', '{"id": 1} trailing', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}', ' {"id": 1} ', "", "[1]"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_no long, line string")
+    assert [r.kind for r in fd.parse(rows).orderBy("line_no").collect()] == [
+        "post", "error", "error", "error", "post", "error", "error"]
+
+
+def test_any_number_of_rules_with_any_characters(spark):
+    posts = spark.createDataFrame([(1, "India-wide rain (50%) ☂ now", ["a"]), (2, "indian w19999", ["b"])],
+                                  "post_id long, text string, hashtags array<string>")
+    words = ["india", "rain", "india-wide", "50%", "☂", "wide rain", "indi", "n-wide", *(f"w{i}" for i in range(20_000))]
+    found = po.match_posts(posts, spark.createDataFrame([(w,) for w in words], "keyword string"), [])
+    assert sorted((r.post_id, r.keyword) for r in found.collect()) == [
+        (1, "50%"), (1, "india"), (1, "india-wide"), (1, "rain"), (1, "wide rain"), (1, "☂"), (2, "w19999")]
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = spark.range(300).selectExpr("lpad(id, 4, '0') as tag_a", "lpad(id + 1, 4, '0') as tag_b")
+    found = graph.connected_components(edges).collect()
+    assert len(found) == 301 and {r.cluster for r in found} == {"0000"}
