@@ -95,10 +95,8 @@ def search(queries: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     entries = (codes.select("vec_id", "code").distinct().withColumn("place", F.row_number().over(ranked))
                     .where(F.col("place") <= k + 1).groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
     asked = queries.select("code").distinct()
-    sizes = entries.agg(F.count(F.lit(1))).crossJoin(asked.agg(F.count(F.lit(1)))).first()
-    blocks, parts = -(-sizes[0] // BLOCK_CODES), -(-sizes[1] // QUERY_CODES)
-    if not blocks or not parts:
-        blocks = parts = 1
+    blocks = max(1, -(-entries.count() // BLOCK_CODES))
+    parts = max(1, -(-asked.count() // QUERY_CODES))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     spread = lambda n: F.pmod(F.xxhash64("code"), F.lit(n)).cast("int")
     left = entries.select(spread(blocks).alias("block"), every(parts).alias("part"), "code", "ids")
