@@ -71,7 +71,7 @@ class Anchors:
         new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (doc[1:] != doc[:-1]))[:len(doc)])
         self.at, self.doc = owner[new], doc[new]
         self.first, self.last = windows[new], windows[np.append(new, len(windows))[1:] - 1]
-        self.hashes = hashes[self.at]
+        self.hashes = mixed(hashes[self.at])            # the smallest of many are no longer spread evenly
 
     def keep(self, chosen: np.ndarray) -> None:
         self.at, self.doc, self.first, self.last, self.hashes = (
