@@ -283,7 +283,7 @@ def _late_windows(shared: np.ndarray, before: np.ndarray, holders: np.ndarray, l
         if not len(chosen):
             continue
         right = np.cumsum(shared < LENGTH - back)[chosen].astype(np.uint64)
-        same = mixed(left[chosen] ^ mixed(right))
+        same = mixed(mixed(left[chosen] + np.uint64(LENGTH << 32)) + right)
         order = np.argsort(same, kind="stable")
         chosen, same = chosen[order], same[order]
         starts = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
