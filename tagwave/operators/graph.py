@@ -8,8 +8,12 @@ lost executor does not replay earlier rounds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tagwave.session import materialize
 
@@ -43,6 +47,39 @@ def both_ways(edges: DataFrame, weight: str | None = None) -> DataFrame:
     return fwd.unionByName(back)
 
 
+def _stars(links: DataFrame) -> DataFrame:
+    """Links (big, small) of the same components, joined inside each partition:
+    every node is linked to the smallest one that the partition's links lead to."""
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict = {}
+
+        def root(node):
+            while (up := parent.setdefault(node, node)) != node:
+                parent[node] = node = parent[up]
+            return node
+
+        for batch in rows:
+            for big, small in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                x, y = root(big), root(small)
+                parent[max(x, y)] = min(x, y)
+        nodes = [n for n in parent if parent[n] != n]
+        for k in range(0, len(nodes), 100_000):
+            part = nodes[k:k + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part, kind), pa.array([root(n) for n in part], kind)],
+                                             names=["big", "small"])
+
+    kind = to_arrow_type(links.schema["big"].dataType)
+    return links.mapInArrow(run, links.schema)
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one link to a smaller node, which has none."""
+    ends = links.select(F.col("big").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("small").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, cluster) of every node of ``edges`` (tag_a, tag_b): the smallest
     node of its component.
@@ -51,17 +88,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its smaller ones, to the smallest node it knows, until each component is
     a star around its smallest node. Long chains halve with each turn. The
     minimum is found by an aggregate and joined back, so a node with very
-    many neighbours is never held by one task.
+    many neighbours is never held by one task. Before each turn, the links of
+    every partition are joined by union-find, which settles small graphs at once.
     """
     a, b = F.col("tag_a"), F.col("tag_b")
-    links = edges.where(a != b).select(F.greatest(a, b).alias("big"), F.least(a, b).alias("small")).distinct()
-    links, before = materialize(links), None
-    while True:
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("big", "small").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("big").alias("node"), F.col("small").alias("cluster")).unionByName(
-                links.select(F.col("small").alias("node"), F.col("small").alias("cluster"))).distinct()
-        before = state
+    links = materialize(_stars(edges.where(a != b).select(
+        F.greatest(a, b).alias("big"), F.least(a, b).alias("small")).distinct()))
+    while not _are_stars(links):
         around = links.select(F.col("big").alias("node"), F.col("small").alias("other")).unionByName(
             links.select(F.col("small").alias("node"), F.col("big").alias("other")))
         least = around.groupBy("node").agg(F.min("other").alias("least")).select(
@@ -71,8 +104,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = materialize(large)
         least = large.groupBy("big").agg(F.min("small").alias("least"))
         small = large.join(least, "big").select(F.col("small").alias("big"), F.col("least").alias("small"))
-        links = materialize(small.where(F.col("big") != F.col("small")).unionByName(
-            least.select("big", F.col("least").alias("small"))).distinct())
+        links = materialize(_stars(small.where(F.col("big") != F.col("small")).unionByName(
+            least.select("big", F.col("least").alias("small"))).distinct()))
+    return links.select(F.col("big").alias("node"), F.col("small").alias("cluster")).unionByName(
+        links.select(F.col("small").alias("node"), F.col("small").alias("cluster")).distinct())
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
