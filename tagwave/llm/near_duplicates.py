@@ -167,21 +167,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     involved = members.select("doc_id").distinct()
     # a repeated id may carry several texts; the class of its smallest set stands for it
     sets = materialize(full_sets(texts.join(involved, "doc_id")).dropDuplicates(["doc_id"]))
-    links = _verified_links(members, sets)
-    components = connected_components(links)
+    components = _verified_components(members, sets)
     return (sketches.join(classes.select("set_id", F.col("doc_id").alias("class_id")), "set_id", "left")
                     .join(components.select(F.col("node").alias("class_id"), "cluster"), "class_id", "left")
                     .select("doc_id", "n_shingles", F.coalesce("cluster", "class_id", "doc_id").alias("component_id")))
 
 
-def _verified_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (tag_a, tag_b) that connect all similar documents of each band.
+def _verified_components(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, cluster) of every document that is linked with another one of its bands.
 
     Each turn compares a band's documents with its next pivots, more each
     time, and drops these: all their pairs are known. Bands whose
     documents are in one component need no further comparison.
     """
-    links, pivots = None, 1
+    components, pivots = None, 1
     while True:
         ranked = members.withColumn("turn", F.row_number().over(Window.partitionBy("band").orderBy("doc_id")))
         chosen = ranked.where(F.col("turn") <= pivots)
@@ -196,15 +195,16 @@ def _verified_links(members: DataFrame, sets: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("of_a", "of_b"))
         similar = both.where(100 * common >= SIMILAR_PERCENT * (F.size("of_a") + F.size("of_b") - common))
         found = similar.select("tag_a", "tag_b")
-        links = materialize(found if links is None else links.unionByName(found))
-        labels = connected_components(links).withColumnRenamed("node", "doc_id").withColumnRenamed("cluster", "label")
+        components = connected_components(found if components is None else found.unionByName(
+            components.select(F.col("cluster").alias("tag_a"), F.col("node").alias("tag_b"))))
+        labels = components.select(F.col("node").alias("doc_id"), F.col("cluster").alias("label"))
         rest = (ranked.where(F.col("turn") > pivots).select("band", "doc_id", "n", "pocket").join(labels, "doc_id", "left")
                       .withColumn("label", F.coalesce("label", "doc_id")))
         open_bands = rest.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
             "low != high").select("band")
         members = materialize(rest.join(open_bands, "band"))
         if members.isEmpty():
-            return links
+            return components
         pivots *= 8
 
 
