@@ -162,8 +162,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.first("pocket").alias("pocket")))
     banded = classes.where("doc_id is not null").select(
         "doc_id", "n", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
-    members = materialize(banded.join(shared, "band").join(classes.select("doc_id", "pocket"), "doc_id"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    together = materialize(banded.join(shared, "band"))
+    # documents that meet the most others come first: an original before its altered copies
+    order = together.groupBy("doc_id").agg((-F.sum("members")).alias("met")).select(
+        "doc_id", F.struct("met", "doc_id").alias("place"))
+    members = materialize(together.drop("members").join(order.join(classes.select("doc_id", "pocket"), "doc_id"), "doc_id"))
     involved = members.select("doc_id").distinct()
     # a repeated id may carry several texts; the class of its smallest set stands for it
     sets = materialize(full_sets(texts.join(involved, "doc_id")).dropDuplicates(["doc_id"]))
@@ -178,15 +182,16 @@ def _verified_components(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     Each turn compares a band's documents with its next pivots, more each
     time, and drops these: all their pairs are known. Bands whose
-    documents are in one component need no further comparison.
+    documents are in one component need no further comparison. Pivots are
+    taken by ``place``, so that one of them links most of a large group.
     """
     components, pivots = None, 1
     while True:
-        ranked = members.withColumn("turn", F.row_number().over(Window.partitionBy("band").orderBy("doc_id")))
+        ranked = members.withColumn("turn", F.row_number().over(Window.partitionBy("band").orderBy("place")))
         chosen = ranked.where(F.col("turn") <= pivots)
         known = "label" in members.columns
         pairs = (members.alias("m").join(chosen.alias("p"), "band")
-                 .where("m.doc_id > p.doc_id" + (" and m.label != p.label" if known else ""))
+                 .where("m.place > p.place" + (" and m.label != p.label" if known else ""))
                  .where(f"100 * least(m.n, p.n) >= {SIMILAR_PERCENT} * greatest(m.n, p.n)")
                  .where(different("m.pocket", "p.pocket") <= MOST_DIFFERENT)
                  .select(F.col("p.doc_id").alias("tag_a"), F.col("m.doc_id").alias("tag_b")).distinct())
@@ -198,7 +203,8 @@ def _verified_components(members: DataFrame, sets: DataFrame) -> DataFrame:
         components = connected_components(found if components is None else found.unionByName(
             components.select(F.col("cluster").alias("tag_a"), F.col("node").alias("tag_b"))))
         labels = components.select(F.col("node").alias("doc_id"), F.col("cluster").alias("label"))
-        rest = (ranked.where(F.col("turn") > pivots).select("band", "doc_id", "n", "pocket").join(labels, "doc_id", "left")
+        rest = (ranked.where(F.col("turn") > pivots).select(
+            "band", "doc_id", "n", "place", "pocket").join(labels, "doc_id", "left")
                       .withColumn("label", F.coalesce("label", "doc_id")))
         open_bands = rest.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
             "low != high").select("band")
