@@ -45,8 +45,9 @@ ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|com
                          re.IGNORECASE | re.VERBOSE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 MAIN_NAMES = re.compile(r"(?:^|[\s_-])(main|article|content|post|entry|story)(?:$|[\s_-])", re.IGNORECASE)
-#: A group of up to twelve tokens that follows itself.
-REPEATED = re.compile(r"((?:<[^>]*>|\#){1,12}?)\1+")
+TOKEN = re.compile(r"<[^>]*>|#")
+#: Neighbouring siblings that are folded when they follow themselves, at most.
+SIBLINGS = 12
 
 
 @dataclass
@@ -106,14 +107,29 @@ def parse(page: str) -> tuple[list[Block], str]:
     pieces.append(page[at:])
     close_block()
     leave(0)
-    return blocks, fold("".join(outline))
+    return blocks, "".join(outline)
 
 
 def fold(outline: str) -> str:
-    """The outline with each repeated group once."""
-    while (shorter := REPEATED.sub(r"\1", outline)) != outline:
-        outline = shorter
-    return outline
+    """The outline with each repeated group of siblings once. Only whole
+    elements are folded, so every text keeps its path."""
+    out, open_elements = [], [[]]       # of each open element, where its children start
+    for token in TOKEN.findall(outline):
+        if token.startswith("</"):
+            open_elements.pop()
+        else:
+            open_elements[-1].append(len(out))
+        out.append(token)
+        if token != "#" and not token.startswith("</"):
+            open_elements.append([])
+            continue
+        children = open_elements[-1]
+        for k in range(1, min(SIBLINGS, len(children) // 2) + 1):
+            first, again = children[-2 * k], children[-k]
+            if again - first == len(out) - again and out[first:again] == out[again:]:
+                del out[again:], children[-k:]
+                break
+    return "".join(out)
 
 
 @dataclass
@@ -129,7 +145,7 @@ class Token:
 def tokens(outline: str) -> list[str]:
     """The outline's tokens with their whole paths, so that only the same element of the same place aligns."""
     path, out = [], []
-    for token in re.findall(r"<[^>]*>|#", outline):
+    for token in TOKEN.findall(outline):
         if token == "#":
             out.append("/".join(path) + "#")
         elif token.startswith("</"):
@@ -187,7 +203,7 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
                         F.coalesce(F.regexp_extract(url, r"^\w+://([^/?#]*)", 1), F.lit("")).alias("host"))
     outlined = batches.with_column(
         rows.select("host", "html"), StructField("outline", StringType()),
-        lambda: lambda batch: pa.array([parse(p)[1] for p in batches.texts(batch, "html")], pa.string()))
+        lambda: lambda batch: pa.array([fold(parse(p)[1]) for p in batches.texts(batch, "html")], pa.string()))
     # a host of any size has few different outlines: they are counted where the pages lie
     outlines = outlined.groupBy("host", "outline").agg(F.count(F.lit(1)).alias("pages"))
 

@@ -29,6 +29,15 @@ def test_side_content_goes_and_text_stays(spark):
     assert wrappers.extract(pages.limit(0)).count() == 0
 
 
+def test_elements_within_their_own_kind_keep_their_text(spark):
+    bodies = ["<div><div><p>text</p></div></div>", "<div><div>x</div><p>y</p></div>", "<ul><li>a<ul><li>b</li><li>c</li></ul></li></ul>",
+              "<blockquote><blockquote>old</blockquote>new</blockquote>"]
+    rows = [(i, f"https://{i}.example/", f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    found = wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(found)] == ["text", "x\ny", "a\nb\nc", "old\nnew"]
+    assert wrappers.fold("<div><div>#</div><div>#</div></div>") == "<div><div>#</div></div>"
+
+
 def test_pages_give_their_article(spark):
     pages = spark.read.parquet(table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "pages"))
     texts = {r.page_id: r.text for r in wrappers.extract(pages).collect()}
