@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 
@@ -183,13 +183,19 @@ def infer(outlines: list[str]) -> list[Token]:
     return wrapper
 
 
-def main_slots(wrapper: list[Token]) -> list[str]:
-    """Paths of the slots that hold article text: those inside an element for
-    the main text, or if there is none, all that are in no side element."""
-    paths = [t.text[:-1] for t in wrapper if t.text.endswith("#")]
+def text_slots(wrapper: list[Token]) -> list[str]:
+    """Paths of the wrapper's text slots."""
+    return sorted({t.text[:-1] for t in wrapper if t.text.endswith("#")})
+
+
+def main_slots(filled: Iterable[str]) -> set[str]:
+    """Those of a page's filled slots that hold article text: the ones inside an
+    element for the main text, or if there is none, all that are in no side
+    element. Pages of one host can differ in this."""
+    paths = set(filled)
     # in a page with an article, its header belongs to the text; other side elements don't
-    article = [p for p in paths if "*" in p and "!" not in re.sub(r"header!", "header", p[p.index("*"):])]
-    return sorted(set(article or [p for p in paths if "!" not in p]))
+    article = {p for p in paths if "*" in p and "!" not in re.sub(r"header!", "header", p[p.index("*"):])}
+    return article or {p for p in paths if "!" not in p}
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -209,15 +215,16 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
 
     def wrap(found: pd.DataFrame) -> pd.DataFrame:
         found = found.sort_values(["pages", "outline"], ascending=[False, True])
-        return pd.DataFrame({"wrapped": [found["host"].iloc[0]], "slots": [main_slots(infer(found["outline"].tolist()))]})
+        return pd.DataFrame({"wrapped": [found["host"].iloc[0]], "slots": [text_slots(infer(found["outline"].tolist()))]})
 
     wrappers = outlines.groupBy("host").applyInPandas(wrap, "wrapped string, slots array<string>")
 
     def read(batch: pa.RecordBatch) -> pa.Array:
         texts = []
         for source, slots in zip(batches.texts(batch, "html"), batch.column("slots").to_pylist(), strict=True):
-            wanted = set(slots or ())
-            texts.append("\n".join(b.text for b in parse(source)[0] if b.path in wanted))
+            blocks = parse(source)[0]
+            wanted = main_slots({b.path for b in blocks}.intersection(slots or ()))
+            texts.append("\n".join(b.text for b in blocks if b.path in wanted))
         return pa.array(texts, pa.string())
 
     joined = rows.join(wrappers, F.col("host") == F.col("wrapped"), "left").select("page_id", "url", "html", "slots")

@@ -38,6 +38,13 @@ def test_elements_within_their_own_kind_keep_their_text(spark):
     assert wrappers.fold("<div><div>#</div><div>#</div></div>") == "<div><div>#</div></div>"
 
 
+def test_pages_without_an_article_keep_their_text_beside_others_with_one(spark):
+    bodies = ["<p>around</p><article><p>story</p></article>", "<nav>menu</nav><p>plain</p>"]
+    rows = [(2 * i + j, url, b) for i, url in enumerate(["https://a.example/", None]) for j, b in enumerate(bodies)]
+    found = wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(found, key=lambda r: r.page_id)] == ["story", "plain"] * 2
+
+
 def test_pages_give_their_article(spark):
     pages = spark.read.parquet(table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "pages"))
     texts = {r.page_id: r.text for r in wrappers.extract(pages).collect()}
