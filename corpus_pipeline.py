@@ -45,10 +45,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document as many times as the mix of sources takes it."""
+    """Each document as many times as the mix of sources takes it. Rows without
+    an id are sampled too, those of one source alike."""
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    copies = mixing.mix(sized).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    return (docs.select(COLUMNS).join(copies, "doc_id")
+    copies = mixing.mix(sized).where("copies > 0").groupBy(
+        F.col("doc_id").alias("id"), F.col("source").alias("of")).agg(F.max("copies").cast("int").alias("copies"))
+    return (docs.select(COLUMNS).join(copies, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")))
                 .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(COLUMNS))
 
 

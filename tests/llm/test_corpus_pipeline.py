@@ -20,6 +20,12 @@ def test_every_stage_takes_odd_and_empty_documents(spark):
         assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == len(table)
 
 
+def test_source_mix_keeps_rows_without_an_id(spark):
+    rows = [(None, "some words", "en", None, 10), (None, "more words", "en", "a", 10), (1, "two words", "en", "a", 9)]
+    found = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.text for r in found} == {"some words", "more words", "two words"}
+
+
 def test_pipeline_keeps_one_of_each_group(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     found = corpus_pipeline.run(spark, tables)
