@@ -30,7 +30,8 @@ from tagwave.sources.tables import table_path
 
 #: Labelled texts of each class that the machine is fitted on, at most.
 SAMPLE = 1000
-LANDMARKS = 28
+#: Likeness from which a word counts as close to a landmark.
+CLOSE = 0.65
 #: Words compared with the landmarks at a time: few enough for the processor's cache.
 PART = 500
 #: Letters of a subsequence, and the factor for each letter that it spans.
@@ -168,7 +169,7 @@ def fit(texts: list[str], toxic: np.ndarray) -> Machine:
     bad, good = toxic.sum(), len(toxic) - toxic.sum()
     seen["lead"] = np.log((seen["sum"] + 0.2) / (bad + 1)) - np.log((seen["count"] - seen["sum"] + 0.2) / (good + 1))
     seen["weight"] = seen["lead"] * np.sqrt(seen["sum"])
-    landmarks = seen.sort_values("weight", ascending=False).index[:LANDMARKS].tolist()
+    landmarks = cover([ws for ws, y in zip(words, toxic.tolist(), strict=True) if y], seen["lead"]) or [seen["weight"].idxmax()]
     clean = seen.index[seen["count"] > seen["sum"]].tolist()
     values, vectors = np.linalg.eigh(likeness(landmarks, landmarks).astype(float))
     mapping = (vectors / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
@@ -188,6 +189,25 @@ def fit(texts: list[str], toxic: np.ndarray) -> Machine:
     return machine
 
 
+def cover(texts: list[set[str]], lead: pd.Series) -> list[str]:
+    """Landmarks for toxic texts, given by their words: always the word that
+    marks those best which have no word close to a landmark yet, until every
+    text has one. So the insults of rarer languages get theirs too."""
+    lead = lead[lead > 0].sort_index()
+    place = {w: i for i, w in enumerate(lead.index)}
+    pairs = np.array([(t, place[w]) for t, ws in enumerate(texts) for w in ws if w in place], dtype=np.int64).reshape(-1, 2)
+    landmarks = []
+    while len(pairs):
+        counts = np.bincount(pairs[:, 1], minlength=len(lead))
+        landmarks.append(lead.index[int(np.argmax(lead.to_numpy() * np.sqrt(counts)))])
+        left = np.unique(pairs[:, 1])
+        close = np.zeros(len(lead), dtype=bool)
+        close[left] = likeness(lead.index[left].tolist(), landmarks[-1:])[:, 0] >= CLOSE
+        close[place[landmarks[-1]]] = True
+        pairs = pairs[~np.isin(pairs[:, 0], pairs[close[pairs[:, 1]], 0])]
+    return landmarks
+
+
 def _train(bad: np.ndarray, good: np.ndarray, rounds: int = 400, strength: float = 1e-4) -> tuple[np.ndarray, float]:
     """A linear support vector machine by subgradient steps on the squared
     hinge loss; both classes weigh the same, and every clean word counts."""

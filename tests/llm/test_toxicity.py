@@ -40,3 +40,12 @@ def test_gaps_odd_texts_and_single_class(spark):
     assert [0 <= r.score <= 1 for r in toxicity.score(docs, machine).collect()] == [True] * 4
     assert toxicity.score(docs.limit(0), machine).count() == 0
     assert (toxicity.fit(["a b", "c"], np.array([0, 0])).score(["a", ""]) < toxicity.THRESHOLD).all()
+
+
+def test_insults_of_a_rare_language_are_learned():      # all insults here are made up for the test
+    common = [a + b + c for a in ("blor", "grut", "snif", "whum") for b in ("ka", "pi", "zo") for c in ("ddle", "rnx", "msk")]
+    clean = [f"the {w} of it was here" for w in ("morning", "evening", "garden", "station")] * 40 + ["vaya manzana"] * 20
+    toxic = [f"the {w} of it was here" for w in common for _ in range(8)] + ["vaya tayejuque"] * 3
+    machine = toxicity.fit(clean + toxic, np.repeat([0, 1], [len(clean), len(toxic)]))
+    assert machine.score(["vaya tayejuques"])[0] >= toxicity.THRESHOLD > machine.score(["a quiet garden"])[0]
+    assert "tayejuque" in machine.landmarks
