@@ -209,7 +209,7 @@ def _finish_skeleton(spark: SparkSession, nodes: list[bytes], parts: DataFrame)
         (F.col("saved_tokens") + F.col("own_saved")).alias("saved_tokens"), F.col("all_ends").alias("ends"))
 
 
-def prefix_nodes(conversations: DataFrame) -> DataFrame:
+def prefix_nodes(conversations: DataFrame, n_ranges: int | None = None) -> DataFrame:
     """One row per distinct sequence of first turns, from the empty one (depth 0) on.
 
     ``conversations`` holds conv_id (whole numbers) and turns, an array of
@@ -223,14 +223,16 @@ def prefix_nodes(conversations: DataFrame) -> DataFrame:
 
     Null turns are none. Rows without an id are left out, repeated ones count
     as often as they stand there, and no rows give no nodes. The driver
-    receives two paths for each range. A conversation's path lies in one
+    receives two paths for each range. There are as many ranges as shuffle
+    partitions unless ``n_ranges`` is given. A conversation's path lies in one
     task's memory.
     """
     spark = conversations.sparkSession
     none = F.from_json(F.lit("[]"), "array<struct<role:string,text:string>>")
     paths = conversations.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("conv_id"), path(F.coalesce("turns", none)).alias("path"))
-    ranges = materialize(paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id"))
+    n_ranges = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = materialize(paths.repartitionByRange(n_ranges, "path", "conv_id").sortWithinPartitions("path", "conv_id"))
     numbered = ranges.withColumn("shard", F.spark_partition_id())
     ends = numbered.groupBy("shard").agg(F.min("path").alias("first"), F.max("path").alias("last")).orderBy("shard").collect()
     nodes = skeleton_of((bytes(a.last), bytes(b.first)) for a, b in zip(ends, ends[1:]))

@@ -38,7 +38,14 @@ def test_nodes_equal_brute_force(spark):
     chats = [(i, [rng.choice(say) for _ in range(rng.randrange(6))]) for i in range(300)]
     chats += [(i, [say[0], say[1], say[0]]) for i in range(1000, 1200)] + [(2000, say * 12), (-5, say * 12)]
     frame = spark.createDataFrame(chats, "conv_id long, turns array<struct<role:string,text:string>>")
-    assert found(pt.prefix_nodes(frame)) == brute(chats)
+    expected = brute(chats)
+    for n_ranges in (1, 5, 40):
+        assert found(pt.prefix_nodes(frame, n_ranges)) == expected
+
+
+def test_skeleton_holds_what_neighbouring_ranges_share():
+    a, b, c = (bytes([i]) * pt.CODE for i in range(3))
+    assert pt.skeleton_of([(a + b, a + b + c), (a + c, b), (b + c[:7] + a, b + c)]) == [b"", a, b, a + b]
 
 
 def test_ids_of_a_common_conversation_travel_in_pieces(spark, monkeypatch):
