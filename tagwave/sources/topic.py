@@ -29,10 +29,11 @@ def unique_records(records: DataFrame, topic: str | None = None,
     return records.select(*RECORD_ID, *columns).distinct()
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Keep the record time and the value as UTF-8 text; null stays null."""
-    return records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"),
-                          F.col("value").cast("string").alias("value"))
+def decode(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the record time and the value as UTF-8 text, and further binary
+    columns likewise; null stays null."""
+    return records.select("topic", "partition", "offset", *(F.col(c).cast("string").alias(c) for c in (*keep, "value")),
+                          F.col("timestamp").alias("ts"))
 
 
 def tokens(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "ts")) -> DataFrame:

@@ -1,19 +1,23 @@
-"""The trending job as a stream: windowed tag counts kept in the state
-store, snapshots published once a window closes.
-
-The stream de-duplicates records by (topic, partition, offset) and keeps
-per-(window, tag) counts in update mode, so a record arriving in any order
-is still counted. Every micro-batch writes the counts it changed, advances
-the event-time progress (the latest window start seen, less a delay) and
-publishes the snapshot of each window that closed. A record for a window
-that was already published is reported as late and the window's snapshot
-is published again under the same id, so the latest version per id is
-always complete. ``finish`` closes every remaining window once the input
-is exhausted.
+"""The trending job as a stream: snapshots published once a window closes.
+
+Every micro-batch counts the tags of the records that no earlier batch has
+read and stores these partial counts, split by the time of their windows. It
+then moves the event-time progress on (the latest window start seen, less a
+delay) and publishes the snapshots of the windows that closed. A record for a
+window that was already published is reported as late and the window's
+snapshot is published again under the same id, so the latest version per id is
+always complete. ``finish`` closes every remaining window once the input is
+exhausted.
+
+A batch reads back only the counts of the windows that it publishes, one row
+of progress and the ranges of offsets read, so its work doesn't grow with the
+age of the stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,16 +27,16 @@ from tagwave.operators import ranking, snapshots, windows
 from tagwave.sources import schemas
 from tagwave.sources import topic as tp
 from tagwave.streaming.batches import BatchTables
+from tagwave.streaming.reader import ReadOffsets
 
-COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
-                       T.StructField("window_end", T.TimestampType()),
+COUNTS = T.StructType([T.StructField("window_end", T.TimestampType()),
                        T.StructField("hashtag", T.StringType()),
                        T.StructField("cnt", T.LongType())])
-PROGRESS = T.StructType([T.StructField("max_start", T.TimestampType())])
-LATE = T.StructType([T.StructField("window_end", T.TimestampType()),
-                     T.StructField("hashtag", T.StringType()),
-                     T.StructField("cnt", T.LongType())])
+#: Seconds since the epoch: the first and last window end published, and the last one seen.
+PROGRESS = T.StructType([T.StructField(name, T.LongType()) for name in ("first", "published", "latest")])
 SNAPSHOT_COLS = ["snapshot_id", "window_end", "keyword", "hashtags", "counts", "entries", "total"]
+#: Windows whose counts are stored together, by their end.
+SLOT_S = 600
 
 
 class WindowTrends:
@@ -45,36 +49,57 @@ class WindowTrends:
         self.label, self.length_s, self.slide_s, self.k = label, length_s, slide_s, k
         self.delay_s = delay_s
         self.print_report = print_report
+        self.read = ReadOffsets(spark, f"{self.out}/read")
         self.tables = BatchTables(spark, f"{self.out}/tables", {
-            "counts": COUNTS, "progress": PROGRESS, "late": LATE, "snapshots": schemas.SNAPSHOT,
-            "closing": schemas.SNAPSHOT})
+            "counts": COUNTS, "progress": PROGRESS, "late": COUNTS, "snapshots": schemas.SNAPSHOT,
+            "closing": schemas.SNAPSHOT}, slots={"counts": F.floor(F.unix_seconds("window_end") / SLOT_S)})
 
     # -- stream -----------------------------------------------------------
-    def counts_stream(self, records: DataFrame, topic: str) -> DataFrame:
-        """Running (window, tag) counts of a stream of topic records."""
-        tags = tp.topic_tags(records, topic)
-        return windows.window_counts(tags, self.length_s, self.slide_s)
-
     def start(self, records: DataFrame, topic: str, checkpoint: str,
               trigger: dict | None = None) -> StreamingQuery:
         self.tables.init()
-        counts = self.counts_stream(records, topic)
-        writer = (counts.writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint)
-                  .foreachBatch(self._on_batch))
-        writer = writer.trigger(**(trigger or {"availableNow": True}))
-        return writer.start()
+        self.read.init()
+        return (records.where(F.col("topic") == topic).writeStream
+                       .option("checkpointLocation", checkpoint).foreachBatch(self._on_batch)
+                       .trigger(**(trigger or {"availableNow": True})).start())
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        records = self.read.unread(batch.select(*tp.RECORD_ID, "value", "timestamp"), batch_id).persist()
+        tags = tp.tokens(tp.decode(records), keep=("ts",))
+        counts = windows.window_counts(tags, self.length_s, self.slide_s).select(*COUNTS.names).persist()
+        try:
+            self.tables.write("counts", counts, batch_id)
+            self._publish_closed(counts, batch_id)
+            self.read.add(records, batch_id)
+        finally:
+            counts.unpersist()
+            records.unpersist()
 
     # -- publishing -------------------------------------------------------
-    def _on_batch(self, changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select("window_start", "window_end", "hashtag", "cnt")
-        self.tables.write("counts", changed, batch_id)
-        self.tables.write("progress", changed.agg(F.max("window_start").alias("max_start")), batch_id)
-        progress = self.tables.read("progress", upto=batch_id).agg(F.max("max_start")).first()[0]
-        if progress is None:
-            return
-        closed_until = F.lit(progress) - F.expr(f"INTERVAL {int(self.delay_s)} SECONDS")
-        self._publish(batch_id, closed_until, changed)
+    def _publish_closed(self, changed: DataFrame, batch_id: int) -> None:
+        """Publish the windows that this batch closes or changes after they were published."""
+        past = self.tables.batch("progress", batch_id - 1).first()
+        first, published, latest = past or (None, None, None)
+        low, high = changed.agg(F.unix_seconds(F.min("window_end")), F.unix_seconds(F.max("window_end"))).first()
+        if low is not None:
+            latest = max(high, latest or high)
+        closed = None if latest is None else latest - self.length_s - self.delay_s
+        late = changed.limit(0)
+        spans = []
+        if published is None:
+            first = min(x for x in (first, low) if x is not None) if low is not None else first
+            if first is not None and first <= closed:
+                spans, published = [(first, closed)], closed
+        else:
+            end = F.unix_seconds("window_end")
+            late = changed.where((end >= first) & (end <= published))
+            if low is not None and low < first:
+                spans, first = [(low, first - 1)], low
+            if closed > published:
+                spans, published = [*spans, (published + 1, closed)], closed
+        self.tables.write("late", late, batch_id)
+        self._publish("snapshots", batch_id, spans, late.select("window_end").distinct())
+        self.tables.write("progress", self.spark.createDataFrame([(first, published, latest)], PROGRESS), batch_id)
 
     def finish(self) -> None:
         """Publish every window still open: the input is exhausted for now.
@@ -82,30 +107,25 @@ class WindowTrends:
         These snapshots lie beside those of the stream's batches, under the
         last batch's number, so a stream that goes on later replaces none of
         them until it publishes the same window."""
-        last = self.tables.read("counts").agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            self._publish(last, None, None)
-
-    def _publish(self, batch_id: int, closed_until, changed: DataFrame | None) -> None:
-        counts = self.tables.latest("counts", ["window_end", "hashtag"], upto=batch_id)
-        counts = counts.select("window_end", "hashtag", "cnt")
-        ends = counts.select("window_end").distinct()
-        span = windows.window_span(ends, self.slide_s)
-        if closed_until is not None:
-            span = span.where(F.col("window_end") <= closed_until)
-        published = self.tables.read("snapshots", before=batch_id + (changed is None))
-        emitted = published.select("window_end").distinct()
-        fresh = span.join(emitted, "window_end", "left_anti")
-        if changed is not None:
-            late = changed.join(emitted, "window_end", "left_semi")
-            self.tables.write("late", late.select("window_end", "hashtag", "cnt"), batch_id)
-            due = fresh.unionByName(late.select("window_end").distinct())
-        else:
-            due = fresh
-        due = due.distinct()
-        chosen = counts.join(due, "window_end", "left_semi")
-        top = ranking.top_k(chosen, ["window_end"], self.k)
-        totals = (due.join(chosen.groupBy("window_end").agg(F.count(F.lit(1)).alias("total")),
+        last = self.tables.last_batch("progress")
+        first, published, latest = self.tables.batch("progress", last).first() or (None, None, None)
+        if latest is not None:
+            self._publish("closing", last, [(first if published is None else published + 1, latest)])
+
+    def _publish(self, table: str, batch_id: int, spans: Iterable[tuple[int, int]], also: DataFrame | None = None) -> None:
+        """Store the snapshots of all windows that end in the spans (seconds, both ends included) and in ``also``."""
+        due, slots = also, set()
+        if also is not None:
+            slots = {r[0] for r in also.select(F.floor(F.unix_seconds("window_end") / SLOT_S)).distinct().collect()}
+        for low, high in spans:
+            low = -(-low // self.slide_s) * self.slide_s
+            ends = self.spark.range(low, high + 1, self.slide_s).select(F.timestamp_seconds("id").alias("window_end"))
+            due = ends if due is None else due.unionByName(ends)
+            slots.update(range(low // SLOT_S, high // SLOT_S + 1))
+        counts = self.tables.read("counts", upto=batch_id, slots=slots).join(due, "window_end", "left_semi")
+        counts = counts.groupBy("window_end", "hashtag").agg(F.sum("cnt").alias("cnt"))
+        top = ranking.top_k(counts, ["window_end"], self.k)
+        totals = (due.join(counts.groupBy("window_end").agg(F.count(F.lit(1)).alias("total")),
                            "window_end", "left")
                      .select("window_end", F.coalesce("total", F.lit(0)).cast("long").alias("total")))
         snaps = snapshots.assemble(top, totals)
@@ -115,11 +135,9 @@ class WindowTrends:
             F.coalesce("hashtags", snapshots._empty("tags")).alias("hashtags"),
             F.coalesce("counts", snapshots._empty("counts")).alias("counts"),
             F.coalesce("entries", snapshots._empty("entries")).alias("entries"), "total")
-        table = "closing" if changed is None else "snapshots"
         self.tables.write(table, snaps, batch_id)
         if self.print_report:
-            published = self.tables.read(table, upto=batch_id).where(F.col("batch_id") == batch_id)
-            snapshots.print_report(snapshots.report(published, self.length_s))
+            snapshots.print_report(snapshots.report(self.tables.batch(table, batch_id), self.length_s))
 
     # -- results ----------------------------------------------------------
     def snapshots(self) -> DataFrame:
@@ -129,5 +147,5 @@ class WindowTrends:
         return written.groupBy("snapshot_id").agg(latest).select("s.*")
 
     def late_rows(self) -> DataFrame:
-        """(window, tag) counts that changed after the window was published."""
+        """(window, tag) counts that arrived after the window was published."""
         return self.tables.read("late")
