@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwave.functions import text as tx
-from tagwave.functions import timebins
-from tagwave.operators import keys as ky
-from tagwave.session import prepare
+from tagwave.plans import sqlparts as sp
+from tagwave.session import prepare, run_folder
 from tagwave.sources import feed as fd
 from tagwave.sources.tables import read_table
+from tagwave.streaming.capture import CaptureTrends, FeedIngest
 
 
-def post_source(spark: SparkSession, base: str) -> DataFrame:
-    """Typed posts of every post line; notices and broken lines set aside."""
+def post_source(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Typed posts of every post line. Broken lines are stored under
+    ``out``/quarantine, or else in a new folder; notices are left out."""
     prepare(spark)
     parsed = fd.parse(read_table(spark, base, "feed_lines"))
+    fd.quarantine(parsed).write.parquet(f"{out or run_folder(spark, 'posts')}/quarantine")
     return fd.posts(parsed).select("line_no", "post_id", "ts", "user_id", "text", "hashtags")
 
 
@@ -64,20 +66,16 @@ SELECT line_no, kind,
 FROM lines"""
 
 
-def ingest_records(lines: DataFrame, keywords: str = "india") -> DataFrame:
-    """One record per hashtag of each keyword post, before keys are given:
-    value is the tag as written, pos its place in the post."""
-    typed = fd.posts(fd.parse(lines))
-    typed = typed.where(tx.mentions(F.col("text"), keywords))
-    return typed.select("post_id", "ts", F.posexplode(fd.publishable_tags(typed)).alias("pos", "value"))
+def feed_ingest(spark: SparkSession, base: str, keywords: str = "india", out: str | None = None) -> DataFrame:
+    """The ingest as a batch: keyed records numbered in (ts, post_id, pos) order.
 
-
-def feed_ingest(spark: SparkSession, base: str, keywords: str = "india", start: int = 0) -> DataFrame:
-    """The ingest as a batch: keyed records numbered in (ts, post_id, pos) order."""
+    ``out``, or else a new folder, also receives the notices and the broken lines.
+    """
     prepare(spark)
-    records = ingest_records(read_table(spark, base, "feed_lines"), keywords)
-    keyed = ky.dense_keys(records, ["ts", "post_id", "pos"], start=start)
-    return keyed.select(F.col("key").cast("string").alias("key"), "value", "post_id", "ts", "pos")
+    job = FeedIngest(spark, out or run_folder(spark, "ingest"), keywords)
+    job.tables.init()
+    job.take(read_table(spark, base, "feed_lines"), 0)
+    return job.result()
 
 
 FEED_INGEST_SQL = _FEED_POSTS + r""", recs AS (
@@ -92,17 +90,33 @@ SELECT (row_number() OVER (ORDER BY ts NULLS FIRST, post_id, pos) - 1)::VARCHAR
 FROM recs"""
 
 
+def capture_trending(spark: SparkSession, base: str, keywords: str = "india", label: str = "india",
+                     print_report: bool = True) -> DataFrame:
+    """From the feed capture to stored snapshots in one run: records of keyword
+    posts at the time of their capture, then the top ten of every window."""
+    prepare(spark)
+    job = CaptureTrends(spark, run_folder(spark, "capture"), keywords, label, print_report)
+    job.run(read_table(spark, base, "feed_lines"))
+    return job.snapshots()
+
+
+CAPTURE_TRENDING_SQL = _FEED_POSTS + r""", tags AS (
+  SELECT epoch_us(captured_at) AS us, upper(replace(token, 'ß', 'SS')) AS hashtag
+  FROM (SELECT captured_at, unnest(CASE WHEN v <> '' AND rtrim(v, ' ') = '' THEN []::VARCHAR[]
+                                        ELSE string_split(rtrim(v, ' '), ' ') END) AS token
+        FROM (SELECT captured_at, unnest(CASE WHEN no_entities
+                THEN regexp_extract_all(text, '(^|[^\p{L}\p{M}\p{N}_&])#([\p{L}\p{M}\p{N}_]*\p{L}[\p{L}\p{M}\p{N}_]*)', 2)
+                ELSE hashtags END) AS v
+              FROM fposts WHERE regexp_matches(lower(text), '(^|[^\p{L}\p{M}\p{N}_])india($|[^\p{L}\p{M}\p{N}_])'))
+        WHERE v IS NOT NULL)
+)""" + sp.SNAPSHOTS_OF_TAGS
+
+
 def notice_summary(spark: SparkSession, base: str) -> DataFrame:
     """Lines per minute of capture and kind, and the largest limit count."""
     prepare(spark)
     parsed = fd.parse(read_table(spark, base, "feed_lines"))
-    return message_counts(parsed)
-
-
-def message_counts(parsed: DataFrame) -> DataFrame:
-    minute = timebins.floor_time(F.col("captured_at"), 60).alias("minute")
-    track = F.when(F.col("kind") == "limit", F.col("msg.limit.track"))
-    return parsed.groupBy(minute, "kind").agg(F.count(F.lit(1)).alias("lines"), F.max(track).alias("max_track"))
+    return fd.message_counts(parsed)
 
 
 NOTICE_SUMMARY_SQL = f"""WITH lines AS (SELECT *, {_KIND} AS kind FROM feed_lines)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tagwave.functions import text as tx
 from tagwave.functions.timebins import updated_date
-from tagwave.plans.topic import _SNAPSHOT_CTE, trending_snapshots
-from tagwave.session import prepare
+from tagwave.plans.topic import _SNAPSHOT_CTE, computed_snapshots
+from tagwave.session import prepare, run_folder
 from tagwave.sources import documents as dc
 from tagwave.sources.tables import read_table
 
@@ -119,12 +119,16 @@ def validate(docs: DataFrame, max_chars: int = 256) -> DataFrame:
     return docs.withColumn("problems", problems)
 
 
-def snapshot_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Every stored document version that breaks a rule, with the rules."""
+def snapshot_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every stored document version that breaks a rule, with the rules. These
+    documents are stored as they are, with the rules, under
+    ``out``/quarantine, or else in a new folder."""
     prepare(spark)
-    docs = dc.parse(read_table(spark, base, "index_documents"))
-    checked = validate(docs)
-    return checked.where(F.size("problems") > 0).select("seq_no", "doc_id", "problems")
+    checked = validate(dc.parse(read_table(spark, base, "index_documents"))).where(F.size("problems") > 0)
+    folder = f"{out or run_folder(spark, 'validation')}/quarantine"
+    checked = checked.select("doc_id", "seq_no", "indexed_at", "source", "problems")
+    checked.write.parquet(folder)
+    return spark.read.schema(checked.schema).parquet(folder).select("seq_no", "doc_id", "problems")
 
 
 SNAPSHOT_VALIDATION_SQL = r"""WITH d AS (
@@ -197,16 +201,19 @@ def merge_documents(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def fresh_documents(spark: SparkSession, base: str, label: str = "india") -> DataFrame:
     """Snapshots recomputed from the trend topic, in stored-document fields."""
-    snaps = trending_snapshots(spark, base, label)
+    snaps = computed_snapshots(spark, base, label)
     return snaps.select(F.col("snapshot_id").alias("doc_id"), "keyword", "hashtags", "counts",
                         updated_date(F.col("window_end")).alias("updated_date"))
 
 
-def snapshot_upsert(spark: SparkSession, base: str, label: str = "india") -> DataFrame:
-    """Merge freshly computed snapshots into the stored documents."""
+def snapshot_upsert(spark: SparkSession, base: str, label: str = "india", out: str | None = None) -> DataFrame:
+    """Merge freshly computed snapshots into the stored documents, and store
+    the merged ones under ``out``/documents, or else in a new folder."""
     prepare(spark)
-    stored = _current_docs(spark, base)
-    return merge_documents(stored, fresh_documents(spark, base, label))
+    merged = merge_documents(_current_docs(spark, base), fresh_documents(spark, base, label))
+    folder = f"{out or run_folder(spark, 'upsert')}/documents"
+    merged.write.parquet(folder)
+    return spark.read.schema(merged.schema).parquet(folder)
 
 
 SNAPSHOT_UPSERT_SQL = _DOCS.replace("WITH cur AS", _SNAPSHOT_CTE + ", cur AS") + """
@@ -227,7 +234,7 @@ def snapshot_reconcile(spark: SparkSession, base: str, label: str = "india", len
     prepare(spark)
     pattern = "^" + label.replace("|", r"\|") + r"\|" + str(int(length_s)) + r"\|[0-9]+$"
     stored = _current_docs(spark, base).where(F.col("doc_id").rlike(pattern))
-    fresh = trending_snapshots(spark, base, label, length_s).select(
+    fresh = computed_snapshots(spark, base, label, length_s).select(
         F.col("snapshot_id").alias("doc_id"), F.col("hashtags").alias("f_tags"),
         F.col("counts").alias("f_counts"), F.lit(True).alias("found"))
     joined = stored.join(fresh, "doc_id", "left")

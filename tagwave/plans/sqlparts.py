@@ -59,3 +59,27 @@ RULE_KEYWORDS = """keywords AS (
 KEYWORD_JOIN = r"""(list_contains(regexp_extract_all(lower(p.text), '[\p{L}\p{M}\p{N}_]+'), k.w)
   OR (NOT regexp_full_match(k.w, '[\p{L}\p{M}\p{N}_]+')
       AND regexp_matches(lower(p.text), '(^|[^\p{L}\p{M}\p{N}_])' || regexp_escape(k.w) || '($|[^\p{L}\p{M}\p{N}_])')))"""
+
+# Snapshots per window from ``tags`` (us, hashtag), the top ten of 60 seconds every 30.
+SNAPSHOT_CTE = """, counts AS (
+  SELECT (us // 30000000 + k) * 30000000 AS end_us, hashtag, count(*) AS cnt
+  FROM tags, (VALUES (1), (2)) hop(k) GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY end_us ORDER BY cnt DESC, hashtag) AS rnk FROM counts
+), totals AS (SELECT end_us, count(*) AS total FROM counts GROUP BY end_us
+), span AS (SELECT unnest(range(min(end_us), max(end_us) + 1, 30000000)) AS end_us FROM counts
+), snap AS (
+  SELECT end_us, list(hashtag ORDER BY rnk) AS hashtags,
+         map_from_entries(list((hashtag, cnt) ORDER BY rnk)) AS counts,
+         list({'hashtag': hashtag, 'count': cnt} ORDER BY rnk) AS entries
+  FROM ranked WHERE rnk <= 10 GROUP BY end_us
+), snapshots AS (
+  SELECT 'india|60|' || (s.end_us // 1000000)::VARCHAR AS snapshot_id, s.end_us,
+         make_timestamp(s.end_us) AS window_end, 'india' AS keyword,
+         coalesce(hashtags, []::VARCHAR[]) AS hashtags, coalesce(counts, MAP {}::MAP(VARCHAR, BIGINT)) AS counts,
+         coalesce(entries, []::STRUCT(hashtag VARCHAR, count BIGINT)[]) AS entries,
+         coalesce(total, 0) AS total
+  FROM span s LEFT JOIN snap USING (end_us) LEFT JOIN totals USING (end_us)
+)"""
+SNAPSHOTS_OF_TAGS = SNAPSHOT_CTE + """
+SELECT snapshot_id, window_end, keyword, hashtags, counts, entries, total FROM snapshots"""

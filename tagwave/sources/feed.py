@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwave.functions import text as tx
+from tagwave.functions import timebins
 from tagwave.sources import documents, schemas
 
 KINDS = ("post", "delete", "limit", "scrub_geo", "stall", "error")
@@ -64,7 +65,7 @@ def posts(parsed: DataFrame) -> DataFrame:
     """Typed posts of the post lines: entity tags in order, null when the
     message has no entities."""
     p = parsed.where(F.col("kind") == "post")
-    return p.select("line_no",
+    return p.select("line_no", "captured_at",
                     F.col("msg.id").alias("post_id"),
                     epoch_millis(F.col("msg.timestamp_ms")).alias("ts"),
                     F.col("msg.user.id").alias("user_id"),
@@ -76,3 +77,18 @@ def posts(parsed: DataFrame) -> DataFrame:
 def publishable_tags(typed: DataFrame) -> Column:
     """Entity tags; tags written in the text only when entities are absent."""
     return F.when(F.col("no_entities"), tx.extract_hashtags(F.col("text"))).otherwise(F.col("hashtags"))
+
+
+def hashtag_records(parsed: DataFrame, keywords: str = "india") -> DataFrame:
+    """One record per hashtag of each keyword post, before keys are given:
+    value is the tag as written, pos its place in the post."""
+    typed = posts(parsed)
+    typed = typed.where(tx.mentions(F.col("text"), keywords))
+    return typed.select("post_id", "ts", "captured_at", F.posexplode(publishable_tags(typed)).alias("pos", "value"))
+
+
+def message_counts(parsed: DataFrame) -> DataFrame:
+    """Lines per minute of capture and kind, and the largest limit count."""
+    minute = timebins.floor_time(F.col("captured_at"), 60).alias("minute")
+    track = F.when(F.col("kind") == "limit", F.col("msg.limit.track"))
+    return parsed.groupBy(minute, "kind").agg(F.count(F.lit(1)).alias("lines"), F.max(track).alias("max_track"))

@@ -60,10 +60,11 @@ class WindowTrends:
         self.tables.init()
         self.read.init()
         return (records.where(F.col("topic") == topic).writeStream
-                       .option("checkpointLocation", checkpoint).foreachBatch(self._on_batch)
+                       .option("checkpointLocation", checkpoint).foreachBatch(self.take)
                        .trigger(**(trigger or {"availableNow": True})).start())
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Count a batch of topic records and publish the windows that close."""
         records = self.read.unread(batch.select(*tp.RECORD_ID, "value", "timestamp"), batch_id).persist()
         tags = tp.tokens(tp.decode(records), keep=("ts",))
         counts = windows.window_counts(tags, self.length_s, self.slide_s).select(*COUNTS.names).persist()
@@ -140,9 +141,9 @@ class WindowTrends:
             snapshots.print_report(snapshots.report(self.tables.batch(table, batch_id), self.length_s))
 
     # -- results ----------------------------------------------------------
-    def snapshots(self) -> DataFrame:
-        """The latest published snapshot of every window."""
-        written = self.tables.read("snapshots").unionByName(self.tables.read("closing"))
+    def snapshots(self, upto: int | None = None) -> DataFrame:
+        """The latest published snapshot of every window, of all batches or those up to one."""
+        written = self.tables.read("snapshots", upto=upto).unionByName(self.tables.read("closing", upto=upto))
         latest = F.max_by(F.struct(*SNAPSHOT_COLS), "batch_id").alias("s")
         return written.groupBy("snapshot_id").agg(latest).select("s.*")
 

@@ -79,7 +79,7 @@ def test_quantiles_rank_within_one_percent(spark):
 
 def test_approx_trending_band(spark):
     base = oracle.data_dir(BASE)
-    ranked = topic.trending_snapshots(spark, base, k=1000)
+    ranked = topic.computed_snapshots(spark, base, k=1000)
     exact = {r["window_end"]: dict(r["counts"]) for r in ranked.collect()}
     got = collections.defaultdict(dict)
     for r in approx.approx_trending(spark, base).collect():

@@ -92,7 +92,7 @@ def test_batches_read_only_the_windows_they_publish(spark, tmp_path, monkeypatch
         batch = spark.range(0, 300, 20).select(
             F.lit("t").alias("topic"), F.lit(0).alias("partition"), (F.col("id") + 300 * n).alias("offset"),
             F.concat(F.lit("tag"), F.col("id") % 3).cast("binary").alias("value"), at.alias("timestamp"))
-        job._on_batch(batch, n)
+        job.take(batch, n)
     monkeypatch.undo()
     in_two_slots = 2 * 20 * 3 + 2 * 3         # windows, tags, and windows that two batches share
     assert len(sizes) == 12 and max(sizes) <= in_two_slots < job.tables.read("counts").count()
