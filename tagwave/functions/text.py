@@ -8,6 +8,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import reduce
+from itertools import groupby
+from operator import or_
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,43 +40,50 @@ def parse_keywords(keywords: str | Iterable[str] | None) -> list[str]:
         return []
     if isinstance(keywords, str):
         keywords = [keywords]
-    out: list[str] = []
-    for item in keywords:
-        for word in (item or "").split(" "):
-            word = word.strip(" ").lower()
-            if word and word not in out:
-                out.append(word)
-    return out
+    return list(dict.fromkeys(word.lower() for item in keywords for word in (item or "").split(" ") if word))
 
 
 def _quote(keyword: str) -> str:
     return r"\Q" + keyword.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the different words. Words share the pattern of
+    what they begin with, so a text is compared with few of a long list."""
+    shared = commonprefix(words)
+    rest = sorted(w[len(shared):] for w in words)
+    parts = [_any_of(list(group)) for first, group in groupby(rest, key=lambda w: w[:1]) if first]
+    start = _quote(shared) if shared else ""
+    return start + (f"(?:{'|'.join(parts)}){'' if rest[0] else '?'}" if parts else "")
+
+
 def keyword_regex(keywords: Iterable[str]) -> str:
     """One pattern that finds any of the keywords as a whole term."""
-    words = sorted(parse_keywords(keywords), key=lambda w: (-len(w), w))
+    words = parse_keywords(keywords)
     if not words:
         raise ValueError("at least one keyword is needed")
-    alternatives = "|".join(_quote(w) for w in words)
-    return rf"(?<![{WORD_CHARS}])({alternatives})(?![{WORD_CHARS}])"
+    return rf"(?<![{WORD_CHARS}])({_any_of(words)})(?![{WORD_CHARS}])"
+
+
+#: Up to this many keywords, texts are first searched for each as a substring.
+FEW_KEYWORDS = 20
 
 
 def mentions(text: Column, keywords: str | Iterable[str]) -> Column:
     """True when the lower-cased text holds any keyword as a whole term.
 
-    Null text never matches. A cheap substring test runs first so that the
-    regular expression only sees texts that can match.
+    Null text never matches. For a few keywords, a cheap substring test runs
+    first so that the regular expression only sees texts that can match. The
+    expression stays small however many keywords there are.
     """
     words = parse_keywords(keywords)
     if not words:
         return F.lit(False)
     lowered = F.lower(text)
-    prefilter = None
-    for w in words:
-        test = F.instr(lowered, w) > 0
-        prefilter = test if prefilter is None else (prefilter | test)
-    return F.coalesce(prefilter & lowered.rlike(keyword_regex(words)), F.lit(False))
+    found = lowered.rlike(keyword_regex(words))
+    if len(words) <= FEW_KEYWORDS:
+        found = reduce(or_, (F.instr(lowered, w) > 0 for w in words)) & found
+    return F.coalesce(found, F.lit(False))
 
 
 def match_keys(text: Column) -> Column:

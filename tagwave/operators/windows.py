@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwave.functions import timebins
@@ -34,12 +34,22 @@ def window_counts(tags: DataFrame, length_s: int, slide_s: int | None = None,
                         F.col("window.end").alias("window_end"), *keys, "cnt"))
 
 
-def rule_window_counts(tags: DataFrame, length_col: str, slide_col: str,
-                       keys: Sequence[str], time_col: str = "ts") -> DataFrame:
-    """Window counts where each row carries its own window length and slide."""
+def pane_counts(tags: DataFrame, pane_s: int, keys: Sequence[str] = ("hashtag",), time_col: str = "ts") -> DataFrame:
+    """Occurrences per key and pane, a stretch of ``pane_s`` seconds: (ts, the
+    pane's start, keys, cnt). Windows whose length and slide are multiples of
+    a pane add panes up instead of looking at every row again."""
+    return tags.groupBy(timebins.floor_time(F.col(time_col), pane_s).alias("ts"), *keys).agg(
+        F.count(F.lit(1)).alias("cnt"))
+
+
+def rule_window_counts(tags: DataFrame, length_col: str, slide_col: str, keys: Sequence[str],
+                       time_col: str = "ts", cnt: Column | None = None) -> DataFrame:
+    """Window counts where each row carries its own window length and slide,
+    and stands for ``cnt`` occurrences (one by default)."""
     starts = timebins.window_starts(F.col(time_col), F.col(length_col), F.col(slide_col))
-    exploded = tags.select(*keys, length_col, F.explode(starts).alias("start_us"))
-    counted = exploded.groupBy(*keys, length_col, "start_us").agg(F.count(F.lit(1)).alias("cnt"))
+    weight = F.lit(1).cast("long") if cnt is None else cnt
+    exploded = tags.select(*keys, length_col, weight.alias("cnt"), F.explode(starts).alias("start_us"))
+    counted = exploded.groupBy(*keys, length_col, "start_us").agg(F.sum("cnt").alias("cnt"))
     return counted.select(
         *keys, length_col,
         F.timestamp_micros(F.col("start_us")).alias("window_start"),

@@ -12,6 +12,7 @@ from tagwave.functions.timebins import updated_date
 from tagwave.plans.topic import _SNAPSHOT_CTE, computed_snapshots
 from tagwave.session import prepare, run_folder
 from tagwave.sources import documents as dc
+from tagwave.sources.search import SearchIndex
 from tagwave.sources.tables import read_table
 
 FIELDS = {"TrendingKeyword": "keyword", "hashtags": "hashtags", "UpdatedDate": "updated_date"}
@@ -251,3 +252,24 @@ SELECT d.doc_id,
        s.snapshot_id IS NULL AS missing
 FROM docs d LEFT JOIN snapshots s ON s.snapshot_id = d.doc_id
 WHERE regexp_full_match(d.doc_id, 'india\|60\|[0-9]+')"""
+
+
+def snapshot_search_index(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Build the stored search index of the documents under ``out``, or else
+    in a new folder, and return its rows."""
+    prepare(spark)
+    found = SearchIndex(spark, out or run_folder(spark, "search"))
+    found.update(read_table(spark, base, "index_documents"))
+    return found.rows()
+
+
+SNAPSHOT_SEARCH_INDEX_SQL = _DOCS + r""", fields AS (
+  SELECT doc_id, seq_no, 'TrendingKeyword' AS field, keyword AS v FROM objects
+  UNION ALL SELECT doc_id, seq_no, 'UpdatedDate', updated_date FROM objects
+  UNION ALL SELECT doc_id, seq_no, 'hashtags', unnest(hashtags) FROM objects
+  UNION ALL SELECT doc_id, seq_no, 'hashTaglists.hashtag', unnest(map_keys(counts)) FROM objects
+)
+SELECT DISTINCT field, unnest(regexp_extract_all(lower(v), '[\p{L}\p{M}\p{N}]+')) AS term, doc_id, seq_no FROM fields WHERE v IS NOT NULL
+UNION ALL
+SELECT DISTINCT field || '.keyword', v, doc_id, seq_no FROM fields WHERE length(v) <= 256""".replace(
+    ", fields AS", ", objects AS (SELECT * FROM docs WHERE json_valid(source) AND json_type(source) = 'OBJECT'), fields AS", 1)

@@ -9,6 +9,8 @@ not a JSON object is an error kept for quarantine with its line number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +63,11 @@ def epoch_millis(text: Column) -> Column:
     return F.when(text.rlike("^[0-9]+$"), F.timestamp_millis(text.try_cast("long")))
 
 
-def posts(parsed: DataFrame) -> DataFrame:
+def posts(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed posts of the post lines: entity tags in order, null when the
-    message has no entities."""
+    message has no entities. Columns of the lines in ``keep`` stay."""
     p = parsed.where(F.col("kind") == "post")
-    return p.select("line_no", "captured_at",
+    return p.select("line_no", *keep,
                     F.col("msg.id").alias("post_id"),
                     epoch_millis(F.col("msg.timestamp_ms")).alias("ts"),
                     F.col("msg.user.id").alias("user_id"),
@@ -82,7 +84,7 @@ def publishable_tags(typed: DataFrame) -> Column:
 def hashtag_records(parsed: DataFrame, keywords: str = "india") -> DataFrame:
     """One record per hashtag of each keyword post, before keys are given:
     value is the tag as written, pos its place in the post."""
-    typed = posts(parsed)
+    typed = posts(parsed, ["captured_at"])
     typed = typed.where(tx.mentions(F.col("text"), keywords))
     return typed.select("post_id", "ts", "captured_at", F.posexplode(publishable_tags(typed)).alias("pos", "value"))
 
