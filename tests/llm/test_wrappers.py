@@ -45,6 +45,27 @@ def test_pages_without_an_article_keep_their_text_beside_others_with_one(spark):
     assert [r.text for r in sorted(found, key=lambda r: r.page_id)] == ["story", "plain"] * 2
 
 
+def test_ordinary_pages_keep_their_text(spark):
+    found = {"<html><head><title>T</title><body><p>text</p>": "text", '<body class="has-sidebar"><p>text</p>': "text",
+             '<article class="post no-comments"><p>text</p>': "text", '<h1>Head</h1><div class="content"><p>a</p></div>': "Head\na",
+             "<h1>Head</h1><main><p>a</p></main><p>b</p>": "Head\na", '<div class="entry-meta">x</div><p>long text</p>': "x\nlong text",
+             "<body><div class=comments><p>no</p></div><p>yes": "yes", "<head><meta charset=utf-8><p>text": "text"}
+    rows = [(i, f"https://{i}.example/", page) for i, page in enumerate(found)]
+    texts = wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in sorted(texts)] == list(found.values())
+
+
+def test_what_all_pages_of_a_host_say_is_its_template(spark):
+    page = "<div>Best stories in town</div><p>Story number %d is about a %s.</p><div>Call us any time</div>"
+    rows = [(i, "https://a.example/x", page % (i, word * 4)) for i, word in enumerate(["cat", "dog", "cow", "hen"])]
+    rows += [(9, "https://b.example/x", page % (9, "fox"))]                    # one page tells nothing of its template
+    rows += [(20 + i, "https://c.example/x", "<p>A copied page.</p><p>All of it.</p>") for i in range(5)]
+    texts = {r.page_id: r.text for r in wrappers.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert texts[1] == "Story number 1 is about a dogdogdogdog."
+    assert texts[9].startswith("Best stories in town\n") and texts[22] == "A copied page.\nAll of it."
+
+
 def test_pages_give_their_article(spark):
     pages = spark.read.parquet(table_path(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "pages"))
     texts = {r.page_id: r.text for r in wrappers.extract(pages).collect()}
