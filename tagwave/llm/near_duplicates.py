@@ -36,6 +36,8 @@ PLACES = BANDS * ROWS
 #: Two bits of every place go into a pocket sketch of four 64-bit numbers. Sets with 75 % overlap differ in
 #: 24 of its 128 places on average, and in more than 46 once in a million times.
 POCKET, MOST_DIFFERENT = 4, 46
+#: From this many documents on in one of their bands, documents are compared by what they hold alone first.
+CROWD = 16
 _FRACTION = np.uint64(48)
 _UNSET = np.uint64(2**64 - 1)
 
@@ -145,6 +147,16 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, elements array<bigint>")
 
 
+def most_shared(sets: DataFrame) -> DataFrame:
+    """(doc_id, shared) of documents (doc_id, elements): how many elements of
+    each stand in any other of them too. No two have more in common."""
+    held = sets.select("doc_id", F.explode("elements").alias("element"))
+    alone = held.groupBy("element").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("doc_id")).where(
+        "holders = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
+    return sets.join(alone, "doc_id", "left").select(
+        "doc_id", (F.size("elements") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -167,10 +179,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # documents that meet the most others come first: an original before its altered copies
     order = together.groupBy("doc_id").agg((-F.sum("members")).alias("met")).select(
         "doc_id", F.struct("met", "doc_id").alias("place"))
-    members = materialize(together.drop("members").join(order.join(classes.select("doc_id", "pocket"), "doc_id"), "doc_id"))
-    involved = members.select("doc_id").distinct()
+    involved = together.select("doc_id").distinct()
     # a repeated id may carry several texts; the class of its smallest set stands for it
     sets = materialize(full_sets(texts.join(involved, "doc_id")).dropDuplicates(["doc_id"]))
+    shared = most_shared(sets.join(together.where(F.col("members") >= CROWD).select("doc_id").distinct(), "doc_id"))
+    about = order.join(classes.select("doc_id", "pocket"), "doc_id").join(shared, "doc_id", "left")
+    members = materialize(together.drop("members").join(about, "doc_id"))
     components = _verified_components(members, sets)
     return (sketches.join(classes.select("set_id", F.col("doc_id").alias("class_id")), "set_id", "left")
                     .join(components.select(F.col("node").alias("class_id"), "cluster"), "class_id", "left")
@@ -190,9 +204,12 @@ def _verified_components(members: DataFrame, sets: DataFrame) -> DataFrame:
         ranked = members.withColumn("turn", F.row_number().over(Window.partitionBy("band").orderBy("place")))
         chosen = ranked.where(F.col("turn") <= pivots)
         known = "label" in members.columns
+        # the most that two documents of a crowd can have in common; unknown for others
+        most = F.when(F.col("m.shared").isNotNull() & F.col("p.shared").isNotNull(), F.least("m.shared", "p.shared"))
         pairs = (members.alias("m").join(chosen.alias("p"), "band")
                  .where("m.place > p.place" + (" and m.label != p.label" if known else ""))
                  .where(f"100 * least(m.n, p.n) >= {SIMILAR_PERCENT} * greatest(m.n, p.n)")
+                 .where(F.coalesce(100 * most >= SIMILAR_PERCENT * (F.col("m.n") + F.col("p.n") - most), F.lit(True)))
                  .where(different("m.pocket", "p.pocket") <= MOST_DIFFERENT)
                  .select(F.col("p.doc_id").alias("tag_a"), F.col("m.doc_id").alias("tag_b")).distinct())
         one = pairs.join(sets.withColumnRenamed("elements", "of_b"), F.col("tag_b") == F.col("doc_id")).drop("doc_id")
@@ -204,7 +221,7 @@ def _verified_components(members: DataFrame, sets: DataFrame) -> DataFrame:
             components.select(F.col("cluster").alias("tag_a"), F.col("node").alias("tag_b"))))
         labels = components.select(F.col("node").alias("doc_id"), F.col("cluster").alias("label"))
         rest = (ranked.where(F.col("turn") > pivots).select(
-            "band", "doc_id", "n", "place", "pocket").join(labels, "doc_id", "left")
+            "band", "doc_id", "n", "place", "pocket", "shared").join(labels, "doc_id", "left")
                       .withColumn("label", F.coalesce("label", "doc_id")))
         open_bands = rest.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
             "low != high").select("band")

@@ -32,6 +32,19 @@ def test_odd_texts_and_chains_of_edits(spark):
     assert groups(spark, rows) == brute.near_groups(rows)
 
 
+def test_a_crowd_just_below_the_threshold(spark):
+    rnd = random.Random(8)
+    original = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(original))]
+    for doc in range(1, 90):                # made-up copies with so many edits that about half are still similar
+        words = list(original)
+        for place in rnd.sample(range(200), rnd.randrange(3, 9)):
+            words[place] = f"x{doc}.{place}" if doc % 3 else "y"
+        rows.append((doc, " ".join(words)))
+    found, expected = groups(spark, rows), brute.near_groups(rows)
+    assert found == expected and 20 < sum(c == 0 for _, c in expected.values()) < 80
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(7, "same text here"), (7, "same text here")]])
 def test_empty_and_repeated_rows(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
