@@ -16,6 +16,8 @@ whose documents already belong together is settled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,10 @@ PLACES = BANDS * ROWS
 #: Two bits of every place go into a pocket sketch of four 64-bit numbers. Sets with 75 % overlap differ in
 #: 24 of its 128 places on average, and in more than 46 once in a million times.
 POCKET, MOST_DIFFERENT = 4, 46
-#: From this many documents on in one of their bands, documents are compared by what they hold alone first.
+#: From this many documents on in one of their bands, documents are compared by parities first.
 CROWD = 16
+#: Bits of a set's parities.
+PARITIES = 1024
 _FRACTION = np.uint64(48)
 _UNSET = np.uint64(2**64 - 1)
 
@@ -131,8 +135,21 @@ def sketch(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
         run, "doc_id bigint, n_shingles bigint, set_id string, bands array<bigint>, pocket array<bigint>")
 
 
+def parities(doc: np.ndarray, elements: np.ndarray, count: int) -> np.ndarray:
+    """For each set, whether an odd number of its elements falls on each of
+    PARITIES bits. Two sets differ in at least as many elements as bits."""
+    bit = (mixed(elements) % np.uint64(PARITIES)).astype(np.int64)
+    odd = np.bincount(doc * PARITIES + bit, minlength=count * PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def apart(a: Column, b: Column) -> Column:
+    """The least number of elements in which two sets differ, from their parities."""
+    return reduce(add, (F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(PARITIES // 64)))
+
+
 def full_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, elements) of documents (doc_id, text), for exact comparison."""
+    """(doc_id, elements, parities) of documents (doc_id, text), for exact comparison."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             done = 0
@@ -140,21 +157,12 @@ def full_sets(docs: DataFrame) -> DataFrame:
                 doc, elements = shingle_sets(group)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(group)),
-                     batches.list_array(elements.view(np.int64), np.bincount(doc, minlength=len(group)))],
-                    names=["doc_id", "elements"])
+                     batches.list_array(elements.view(np.int64), np.bincount(doc, minlength=len(group))),
+                     batches.list_array(parities(doc, elements, len(group)), np.full(len(group), PARITIES // 64))],
+                    names=["doc_id", "elements", "parities"])
                 done += len(group)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, elements array<bigint>")
-
-
-def most_shared(sets: DataFrame) -> DataFrame:
-    """(doc_id, shared) of documents (doc_id, elements): how many elements of
-    each stand in any other of them too. No two have more in common."""
-    held = sets.select("doc_id", F.explode("elements").alias("element"))
-    alone = held.groupBy("element").agg(F.count(F.lit(1)).alias("holders"), F.min("doc_id").alias("doc_id")).where(
-        "holders = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
-    return sets.join(alone, "doc_id", "left").select(
-        "doc_id", (F.size("elements") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, elements array<bigint>, parities array<bigint>")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,10 +190,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     involved = together.select("doc_id").distinct()
     # a repeated id may carry several texts; the class of its smallest set stands for it
     sets = materialize(full_sets(texts.join(involved, "doc_id")).dropDuplicates(["doc_id"]))
-    shared = most_shared(sets.join(together.where(F.col("members") >= CROWD).select("doc_id").distinct(), "doc_id"))
-    about = order.join(classes.select("doc_id", "pocket"), "doc_id").join(shared, "doc_id", "left")
+    crowded = together.where(F.col("members") >= CROWD).select("doc_id").distinct()
+    about = order.join(classes.select("doc_id", "pocket"), "doc_id").join(
+        sets.select("doc_id", "parities").join(crowded, "doc_id"), "doc_id", "left")
     members = materialize(together.drop("members").join(about, "doc_id"))
-    components = _verified_components(members, sets)
+    components = _verified_components(members, sets.drop("parities"))
     return (sketches.join(classes.select("set_id", F.col("doc_id").alias("class_id")), "set_id", "left")
                     .join(components.select(F.col("node").alias("class_id"), "cluster"), "class_id", "left")
                     .select("doc_id", "n_shingles", F.coalesce("cluster", "class_id", "doc_id").alias("component_id")))
@@ -204,12 +213,13 @@ def _verified_components(members: DataFrame, sets: DataFrame) -> DataFrame:
         ranked = members.withColumn("turn", F.row_number().over(Window.partitionBy("band").orderBy("place")))
         chosen = ranked.where(F.col("turn") <= pivots)
         known = "label" in members.columns
-        # the most that two documents of a crowd can have in common; unknown for others
-        most = F.when(F.col("m.shared").isNotNull() & F.col("p.shared").isNotNull(), F.least("m.shared", "p.shared"))
+        # similar sets differ in a limited share of their elements; parities are null outside crowds
+        near = (100 + SIMILAR_PERCENT) * apart(F.col("m.parities"), F.col("p.parities")) <= (
+            100 - SIMILAR_PERCENT) * (F.col("m.n") + F.col("p.n"))
         pairs = (members.alias("m").join(chosen.alias("p"), "band")
                  .where("m.place > p.place" + (" and m.label != p.label" if known else ""))
                  .where(f"100 * least(m.n, p.n) >= {SIMILAR_PERCENT} * greatest(m.n, p.n)")
-                 .where(F.coalesce(100 * most >= SIMILAR_PERCENT * (F.col("m.n") + F.col("p.n") - most), F.lit(True)))
+                 .where(F.coalesce(near, F.lit(True)))
                  .where(different("m.pocket", "p.pocket") <= MOST_DIFFERENT)
                  .select(F.col("p.doc_id").alias("tag_a"), F.col("m.doc_id").alias("tag_b")).distinct())
         one = pairs.join(sets.withColumnRenamed("elements", "of_b"), F.col("tag_b") == F.col("doc_id")).drop("doc_id")
@@ -221,7 +231,7 @@ def _verified_components(members: DataFrame, sets: DataFrame) -> DataFrame:
             components.select(F.col("cluster").alias("tag_a"), F.col("node").alias("tag_b"))))
         labels = components.select(F.col("node").alias("doc_id"), F.col("cluster").alias("label"))
         rest = (ranked.where(F.col("turn") > pivots).select(
-            "band", "doc_id", "n", "place", "pocket", "shared").join(labels, "doc_id", "left")
+            "band", "doc_id", "n", "place", "pocket", "parities").join(labels, "doc_id", "left")
                       .withColumn("label", F.coalesce("label", "doc_id")))
         open_bands = rest.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
             "low != high").select("band")
