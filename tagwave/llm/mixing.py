@@ -99,7 +99,7 @@ def mix(docs: DataFrame, size: str = "size", key: str = "doc_id", source: str =
     edge = F.col("cell") == F.col("last_cell")
     running = (placed.where(edge)
                      .withColumn("until", F.col("before") + F.sum("size").over(
-                         Window.partitionBy("source").orderBy("place", "doc_id")
+                         Window.partitionBy("source").orderBy("place", "doc_id", "size")
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                      .withColumn("extra", (F.col("until") - F.col("size") / 2 <= F.col("wanted")).cast("int")))
     others = placed.where(~F.coalesce(edge, F.lit(False))).withColumn(

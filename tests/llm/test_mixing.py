@@ -61,3 +61,10 @@ def test_equal_chances_within_a_source(spark):
     rest = [copies[i] for i in range(4000) if i % 4]
     low, high = rest[:1500], rest[1500:]
     assert abs(sum(low) / len(low) - sum(high) / len(high)) < 0.06
+
+
+def test_rows_that_share_an_id_give_the_same_mix_in_any_order(spark):
+    rows = [(i % 40, "ab"[i % 2], 1 + i * 7 % 50) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    mixes = [sorted(tuple(r) for r in mixing.mix(docs.repartition(n, "size")).collect()) for n in (1, 7)]
+    assert mixes[0] == mixes[1]
