@@ -13,6 +13,7 @@ import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from tagwave.llm import batches
 from tagwave.llm.settings import tokenizer_file
@@ -39,10 +40,10 @@ GAP, GONE = -1, -2
 LONG_WORD = 500
 
 #: Pieces of text whose ids a Python worker remembers; beyond it, it starts over.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 #: Characters of text encoded at a time, which bounds the memory of the pair index.
-GROUP_CHARS = 8_000_000
+GROUP_CHARS = 4_000_000
 
 
 class MergeReplay:
@@ -243,13 +244,32 @@ def _lists(column: pa.ListArray):
         yield values[a:b].tolist()
 
 
+def digests(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_tokens, ids_sha256, decoded_sha256) of every document: it is encoded, and its ids are decoded again.
+
+    ``ids_sha256`` is the digest of the decimal ids joined by blanks, ``decoded_sha256`` that of the decoded bytes;
+    a text that came through whole has the digest of its own UTF-8 bytes. Null texts count as empty. The ids stay
+    where they are made: only their digests travel.
+    """
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(ranks, WORD_PATTERN)
+        table = encoder.replay.token_bytes
+        for batch in rows:
+            counts, of_ids, of_bytes = [], [], []
+            for packed in encoder.encode(batches.texts(batch, "text")):
+                ids = np.frombuffer(packed, dtype="<u4").tolist()
+                counts.append(len(ids))
+                of_ids.append(sha256(" ".join(map(str, ids)).encode()).hexdigest())
+                of_bytes.append(sha256(b"".join(map(table.__getitem__, ids))).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
+                                              pa.array(of_bytes, pa.string())], names=schema.names)
+
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    schema = StructType([StructField(key, rows.schema["key"].dataType), StructField("n_tokens", LongType()),
+                         StructField("ids_sha256", StringType()), StructField("decoded_sha256", StringType())])
+    return batches.bound(rows).mapInArrow(run, schema)
+
+
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: token count and digests of its ids and of the decoded bytes."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
-    encoded = encode(docs, ranks).select("doc_id", "token_ids")
-    return decode(encoded, ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return digests(spark.read.parquet(table_path(tables, "documents")), tokenizer_file("byte_bpe_50k.tiktoken"))

@@ -45,6 +45,8 @@ FITTING = 0.9
 SEGMENT_TOKENS = 1_000_000
 #: Pieces of text whose ids a Python worker remembers; beyond it, it starts over.
 REMEMBERED = 1_000_000
+#: Pieces that the tokenizer is given at a time.
+TOGETHER = 2_000
 
 FILE_SCHEMA = ("shard int, segment int, doc_ids array<bigint>, sizes array<bigint>, n_tokens bigint, "
                "starts array<bigint>, data binary")
@@ -130,6 +132,10 @@ class PieceTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes that each id stands for: byte-level tokens have one character per byte.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -146,8 +152,18 @@ class PieceTokenizer:
                 yield opening + b"".join(map(known, rest))
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        """Ids of each piece. The tokenizer takes many pieces as one list of words, which is several times
+        cheaper than one by one; the bytes that ids stand for tell where a piece's ids end."""
+        found = []
+        for at in range(0, len(pieces), TOGETHER):
+            part = pieces[at:at + TOGETHER]
+            [encoded] = self.tokenizer.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4")
+            ends = np.cumsum([len(p.encode("utf-8", "surrogatepass")) for p in part])
+            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right")).tolist()
+            data = ids.tobytes()
+            found += [data[a:b] for a, b in zip([0, *cuts], cuts)]
+        return found
 
 
 @lru_cache(maxsize=2)

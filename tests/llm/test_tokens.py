@@ -1,5 +1,6 @@
 import os
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -32,6 +33,19 @@ def test_bpe_equals_the_library_and_decodes_back(spark, docs):
         assert bytes(r.decoded) == (r.text or "").encode()
 
 
+def test_digests_are_those_of_the_librarys_ids_and_of_the_text(spark, docs):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=bpe.WORD_PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    rows = bpe.digests(docs, path).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = library.encode_ordinary(texts[r.doc_id])
+        assert r.n_tokens == len(ids)
+        assert r.ids_sha256 == sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == sha256(texts[r.doc_id].encode()).hexdigest()
+
+
 def test_bpe_replaces_a_column_of_the_same_name_and_takes_empty_tables(spark, docs):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     clash = docs.selectExpr("text as Token_IDs", "text", "doc_id").limit(3)
