@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,10 @@ GAP, GONE = -1, -2
 LONG_WORD = 500
 
 #: Pieces of text whose ids a Python worker remembers; beyond it, it starts over.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 #: Characters of text encoded at a time, which bounds the memory of the pair index.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 8_000_000
 
 
 class MergeReplay:
@@ -183,11 +184,18 @@ class Encoder:
         self.known.update((p, ids[" " + p]) for p in pieces)
 
     def ids(self, pieces: set[str]) -> dict[str, bytes]:
-        """Ids of each piece, merging each different word once."""
-        words = {p: [w.encode("utf-8", "surrogatepass") for w in self.pattern.findall(p)] for p in pieces}
-        corpus = list({w for ws in words.values() for w in ws})
-        ids = {w: x.tobytes() for w, x in zip(corpus, self.replay.encode(corpus), strict=True)}
-        return {p: b"".join(map(ids.__getitem__, ws)) for p, ws in words.items()}
+        """Ids of each piece. Each different word is merged once; a word that was a piece before is known."""
+        words = {p: self.pattern.findall(p) for p in pieces}
+        ids, corpus = {}, []
+        for w in set(chain.from_iterable(words.values())):
+            known = self.known.get(w[1:]) if w[0] == " " else None
+            if known is None:
+                corpus.append(w)
+            else:
+                ids[w] = known
+        merged = self.replay.encode([w.encode("utf-8", "surrogatepass") for w in corpus])
+        ids.update((w, x.tobytes()) for w, x in zip(corpus, merged, strict=True))
+        return {p: ids[ws[0]] if len(ws) == 1 else b"".join([ids[w] for w in ws]) for p, ws in words.items()}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
