@@ -10,6 +10,7 @@ of training and measure the accuracy.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,8 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwave.functions import text as tx
 from tagwave.operators import posts as po
 from tagwave.operators import windows
+from tagwave.plans.labels import label_consensus
 from tagwave.session import prepare, run_folder
 from tagwave.sources.tables import read_table
 
@@ -51,10 +54,11 @@ def build_pipeline(top_words: int = 25) -> Pipeline:
     ])
 
 
-def train(spark: SparkSession, base: str, model_dir: str | None = None):
+def train(spark: SparkSession, base: str, model_dir: str | None = None, columns: Sequence[str] = ()):
     """Fit on the labelled posts not held out; return (model, posts,
-    held-out accuracy). The model is saved when ``model_dir`` is given."""
-    posts = po.unique_posts(read_table(spark, base, "statuses"), ["text"])
+    held-out accuracy). The model is saved when ``model_dir`` is given.
+    The posts come with their text and the given columns."""
+    posts = po.unique_posts(read_table(spark, base, "statuses"), ["text", *columns])
     posts = posts.withColumn("body", F.coalesce(F.lower("text"), F.lit("")))
     labelled = posts.join(training_labels(read_table(spark, base, "post_labels")), "post_id")
     held = F.col("post_id") % HOLD_OUT_MOD == 0
@@ -68,14 +72,14 @@ def train(spark: SparkSession, base: str, model_dir: str | None = None):
     return model, posts, acc
 
 
-def label_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    """(post_id, sentiment, score) for every post; score is the predicted
-    class probability."""
+def label_posts(model: PipelineModel, posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(post_id, sentiment, score) for every post, and its columns ``keep``;
+    score is the predicted class probability."""
     stages = model.stages[1:]
     scored = PipelineModel(stages).transform(posts)
     to_label = IndexToString(inputCol="prediction", outputCol="sentiment", labels=model.stages[0].labelsArray[0])
     out = to_label.transform(scored)
-    return out.select("post_id", "sentiment", F.array_max(vector_to_array("probability")).alias("score"))
+    return out.select("post_id", "sentiment", F.array_max(vector_to_array("probability")).alias("score"), *keep)
 
 
 def sentiment_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -107,3 +111,24 @@ def keyword_sentiment_trend(spark: SparkSession, base: str, keywords: str = "ind
     return per.select("window_end", "posts",
                       (F.col("positive") / F.col("posts")).alias("positive_share"),
                       (F.col("negative") / F.col("posts")).alias("negative_share"))
+
+
+def tag_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """How people feel about each hashtag: its posts by learned sentiment.
+
+    ``checked`` counts those of its posts that carry a hand label and were
+    held out of training, ``confirmed`` those whose learned sentiment equals
+    that label. A tag repeated in a post counts once.
+    """
+    prepare(spark)
+    model, posts, _ = train(spark, base, columns=["hashtags"])
+    held = label_consensus(spark, base).where(F.col("post_id") % HOLD_OUT_MOD == 0).select(
+        "post_id", F.col("sentiment").alias("label"))
+    tags = F.array_distinct(F.transform("hashtags", tx.normalize_tag))
+    tagged = posts.where(F.size("hashtags") > 0)        # only these need a sentiment
+    felt = label_posts(model, tagged, ["hashtags"]).join(held, "post_id", "left")
+    return felt.select(F.explode(tags).alias("hashtag"), "sentiment", "label").groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *(F.count_if(F.col("sentiment") == kind).alias(kind) for kind in ("positive", "negative", "neutral")),
+        F.count("label").alias("checked"),
+        F.count_if(F.col("sentiment") == F.col("label")).alias("confirmed"))
