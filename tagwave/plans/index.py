@@ -273,3 +273,73 @@ SELECT DISTINCT field, unnest(regexp_extract_all(lower(v), '[\p{L}\p{M}\p{N}]+')
 UNION ALL
 SELECT DISTINCT field || '.keyword', v, doc_id, seq_no FROM fields WHERE length(v) <= 256""".replace(
     ", fields AS", ", objects AS (SELECT * FROM docs WHERE json_valid(source) AND json_type(source) = 'OBJECT'), fields AS", 1)
+
+
+def tag_entries(raw: Column, listed: Column) -> Column:
+    """The raw JSON of hashTaglists, an object or a list, as a list of
+    {hashtag, count}: in the order of ``listed``, then other tags by code
+    point. A tag stored twice keeps its greatest count; null stays null."""
+    as_object = F.transform(F.map_entries(F.from_json(raw, dc.COUNT_MAP)),
+                            lambda e: F.struct(e["key"].alias("hashtag"), e["value"].alias("count")))
+    entries = F.filter(F.when(F.ltrim(raw).startswith("{"), as_object).otherwise(F.from_json(raw, dc.ENTRY_LIST)),
+                       lambda e: e["hashtag"].isNotNull())
+
+    def placed(tag: Column) -> Column:
+        place = F.coalesce(F.array_position(listed, tag), F.lit(0))
+        most = F.array_max(F.transform(F.filter(entries, lambda e: e["hashtag"] == tag), lambda e: e["count"]))
+        return F.struct((place == 0).alias("other"), place.alias("place"), tag.alias("hashtag"), most.alias("count"))
+
+    ordered = F.array_sort(F.transform(F.array_distinct(F.transform(entries, lambda e: e["hashtag"])), placed))
+    return F.transform(ordered, lambda e: F.struct(e["hashtag"].alias("hashtag"), e["count"].alias("count")))
+
+
+def reindex(stored: DataFrame, length_s: int = 60) -> tuple[DataFrame, DataFrame]:
+    """Stored documents (doc_id, seq_no, source) as (moved, aside).
+
+    ``moved`` has one document per keyword and window, under an id made from
+    both, from the version written last. ``aside`` has the current documents
+    that name no keyword or window, with the reason. Moving the moved
+    documents again changes nothing.
+    """
+    docs = (dc.parse(dc.current(stored)).withColumn("ended", dc.updated_time(F.col("updated_date")))
+              .withColumn("keyword", F.lower("keyword"))
+              .withColumn("reason", F.when(~F.col("is_object"), "not a JSON object")
+                                     .when(F.col("keyword").isNull(), "no keyword")
+                                     .when(F.col("ended").isNull(), "no date")))
+    raw = F.from_json("source", dc.SOURCE)["hashTaglists"]
+    last = docs.where("reason IS NULL").groupBy("keyword", "ended").agg(
+        F.max_by(F.struct("source", "hashtags", "updated_date"), "seq_no").alias("doc"), F.max("seq_no").alias("seq_no"))
+    moved = last.select("keyword", "ended", "seq_no", "doc.*").select(
+        F.concat_ws("|", "keyword", F.lit(length_s), F.unix_seconds("ended")).alias("doc_id"), "seq_no",
+        F.col("keyword").alias("TrendingKeyword"), tag_entries(raw, F.col("hashtags")).alias("hashTaglists"),
+        "hashtags", F.col("updated_date").alias("UpdatedDate"))
+    return moved, docs.where("reason IS NOT NULL").select("doc_id", "seq_no", "source", "reason")
+
+
+def snapshot_reindex(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Move stored snapshots to one document per keyword and window, all of
+    one shape. They are written to ``out``/documents, and what can't be moved
+    to ``out``/quarantine with the reason; without ``out``, in a new folder."""
+    prepare(spark)
+    folder = out or run_folder(spark, "reindex")
+    moved, aside = reindex(read_table(spark, base, "index_documents"))
+    moved.write.parquet(f"{folder}/documents")
+    aside.write.parquet(f"{folder}/quarantine")
+    return spark.read.schema(moved.schema).parquet(f"{folder}/documents").drop("seq_no")
+
+
+SNAPSHOT_REINDEX_SQL = _DOCS + r""", dated AS (
+  SELECT seq_no, lower(keyword) AS keyword, hashtags, counts, updated_date,
+         try_strptime(regexp_replace(updated_date, ' [A-Za-z][A-Za-z0-9:+_/-]* ([0-9]{4})$', ' \1'),
+                      '%a %b %d %H:%M:%S %Y') AS ended
+  FROM docs WHERE json_valid(source) AND json_type(source) = 'OBJECT'
+), last AS (
+  SELECT * FROM dated WHERE keyword IS NOT NULL AND ended IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY keyword, ended ORDER BY seq_no DESC) = 1
+)
+SELECT keyword || '|60|' || (epoch_us(ended) // 1000000)::VARCHAR AS doc_id, keyword AS TrendingKeyword,
+       list_transform(list_sort(list_transform(map_entries(counts), lambda e: {
+         'other': coalesce(list_position(hashtags, e.key), 0) = 0, 'place': coalesce(list_position(hashtags, e.key), 0),
+         'hashtag': e.key, 'count': e.value})), lambda e: {'hashtag': e.hashtag, 'count': e.count}) AS hashTaglists,
+       hashtags, updated_date AS UpdatedDate
+FROM last"""
