@@ -59,13 +59,14 @@ class WindowTrends:
               trigger: dict | None = None) -> StreamingQuery:
         self.tables.init()
         self.read.init()
-        return (records.where(F.col("topic") == topic).writeStream
+        # a batch can't leave out columns any more once the stream has read them
+        return (records.where(F.col("topic") == topic).select(*tp.RECORD_ID, "value", "timestamp").writeStream
                        .option("checkpointLocation", checkpoint).foreachBatch(self.take)
                        .trigger(**(trigger or {"availableNow": True})).start())
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Count a batch of topic records and publish the windows that close."""
-        records = self.read.unread(batch.select(*tp.RECORD_ID, "value", "timestamp"), batch_id).persist()
+        records = self.read.unread(batch, batch_id).persist()
         tags = tp.tokens(tp.decode(records), keep=("ts",))
         counts = windows.window_counts(tags, self.length_s, self.slide_s).select(*COUNTS.names).persist()
         try:
@@ -100,7 +101,8 @@ class WindowTrends:
                 spans, published = [*spans, (published + 1, closed)], closed
         self.tables.write("late", late, batch_id)
         self._publish("snapshots", batch_id, spans, late.select("window_end").distinct())
-        self.tables.write("progress", self.spark.createDataFrame([(first, published, latest)], PROGRESS), batch_id)
+        now = zip((first, published, latest), PROGRESS.names, strict=True)
+        self.tables.write("progress", self.spark.range(1).select(*(F.lit(v).cast("long").alias(n) for v, n in now)), batch_id)
 
     def finish(self) -> None:
         """Publish every window still open: the input is exhausted for now.

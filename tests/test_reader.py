@@ -32,6 +32,13 @@ def test_ranges_of_read_records(spark):
         assert len(spans) == sum((t, p, o - 1) not in known for t, p, o in known)
 
 
+def test_records_are_gone_through_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(range(100), 4).map(lambda n: seen.add(1) or ("t", 0, n, "x"))
+    new = offsets.unread(spark.createDataFrame(rows, RECORD), spark.createDataFrame([("t", 0, 0, 9)], offsets.RANGES))
+    assert len(new.collect()) == 90 and seen.value == 100
+
+
 def land(table, folder, part):
     os.makedirs(folder, exist_ok=True)
     table.coalesce(1).write.parquet(f"{folder}/part-{part}")
