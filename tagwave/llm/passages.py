@@ -3,8 +3,10 @@
 Short word sequences picked evenly from every document are its seeds; runs of
 neighbouring seeds are keys too. Each key leads to the first document that
 holds it, so the candidates grow with the text and not with the square of a
-passage's copies. A run is seldom held by a document with a mere excerpt, so
-it leads on to one with the whole passage.
+passage's copies. Seeds that lie in no passage found so lead on to all earlier
+documents that hold them, as the first one may hold a mere excerpt. Seeds of
+very many documents are lengthened by the seeds that follow until few hold
+them, or until they make a passage by themselves.
 
 The words of two candidates are then compared in full. Places where the same
 few words stand in both are chained if they follow each other in both; a gap
@@ -20,12 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tagwave.llm import batches
 from tagwave.llm.words import mixed, sequences, words_of
+from tagwave.session import materialize
 from tagwave.sources.tables import table_path
 
 SEED_WORDS = 5
@@ -35,6 +38,8 @@ PICK = 8
 RUN = 4
 #: Keys that must lead from one document to another before the two are compared.
 LEADS = 2
+#: Documents that hold a seed up to which it leads to all of them; other seeds are lengthened.
+CROWD = 16
 #: Equal words that make a place for chains; their codes fill 64 bits.
 ANCHOR = 4
 #: Within equal text, so many words lie between two places of a chain.
@@ -48,11 +53,13 @@ REACH = 12
 MIN_WORDS, SIMILAR = 50, 0.75
 
 
-def picked(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(document, key) of the seeds of several texts and of every other run of them."""
+def picked(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, key, first word) of the seeds of several texts and of every
+    other run of them. Keys have 48 bits, which is enough for candidates and
+    takes less room; those of runs are odd."""
     doc, hashes = sequences(words_of(texts, lower=True), SEED_WORDS)
     if not len(doc):
-        return doc, hashes
+        return doc, doc, doc
     order = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     ends = np.searchsorted(doc, doc, side="right")
     least = order.copy()
@@ -60,28 +67,65 @@ def picked(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         after = np.minimum(np.arange(len(order)) + step, ends - 1)
         least = np.minimum(least, order[after])
     chosen = np.unique((least & np.uint64(0xFFFFFFFF)).astype(np.int64))
+    at = (chosen - np.searchsorted(doc, doc[chosen])).astype(np.int64)
     doc, hashes = doc[chosen], hashes[chosen]
     count = max(0, len(doc) - RUN + 1)
     runs = np.zeros(count, dtype=np.uint64)
     for k in range(RUN):
         runs = mixed(runs + hashes[k:k + count])
     kept = (doc[:count] == doc[len(doc) - count:]) & (runs >> np.uint64(63) == 0)
-    return np.concatenate([doc, doc[:count][kept]]), np.concatenate([hashes, runs[kept]])
+    seeds, runs = (hashes >> np.uint64(17)) << np.uint64(1), (runs[kept] >> np.uint64(16)) | np.uint64(1)
+    return (np.concatenate([doc, doc[:count][kept]]), np.concatenate([seeds, runs]).view(np.int64),
+            np.concatenate([at, at[:count][kept]]))
 
 
 def keys(docs: DataFrame) -> DataFrame:
-    """(key, doc_id): which document holds which seeds and runs. Keys have 48 bits, which is
-    enough for candidates and takes less room."""
+    """(key, doc_id, at): which document holds which seeds and runs, and at which word."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             ids, done = np.array(batch.column(0).to_pylist(), dtype=np.int64), 0
             for group in batches.by_length(batches.texts(batch, "text"), 500_000):
-                doc, hashes = picked(group)
-                yield pa.RecordBatch.from_arrays([pa.array((hashes >> np.uint64(16)).view(np.int64)),
-                                                  pa.array(ids[done:done + len(group)][doc])], names=["key", "doc_id"])
+                doc, found, at = picked(group)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(ids[done:done + len(group)][doc]), pa.array(at)],
+                                                 names=["key", "doc_id", "at"])
                 done += len(group)
 
-    return docs.mapInArrow(run, "key bigint, doc_id bigint")
+    return docs.mapInArrow(run, "key bigint, doc_id bigint, at bigint")
+
+
+def further_pairs(seeds: DataFrame) -> DataFrame:
+    """(doc_id, source_id) of documents and earlier ones that share seeds
+    which no passage explains yet.
+
+    ``seeds`` has the key, doc_id, at and ``open`` (unexplained) of every seed
+    that several documents hold. A key of more than ``CROWD`` documents leads to
+    its first document only and is lengthened by the last crowded one that begins within ``PICK`` words:
+    if there is none, a key follows that leads to all who hold both. Keys as long as a
+    passage need no more, as whoever holds them first holds a passage.
+    """
+    rows, leads, length = seeds.withColumn("end", F.col("at") + SEED_WORDS), None, 1
+    while True:
+        # only keys that an unexplained place shares with an earlier document matter
+        about = rows.groupBy("key").agg(F.count_distinct("doc_id").alias("holders"), F.min("doc_id").alias("first"),
+                                        F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last")).where("first < last")
+        rows = materialize(rows.join(about.drop("last"), "key"))
+        few = rows.where(F.col("holders") <= CROWD)
+        sources = few.select("key", F.col("doc_id").alias("source_id")).distinct()
+        crowded = rows.where(F.col("holders") > CROWD)
+        led = few.where("open").join(sources, "key").select("doc_id", "source_id", "at").unionByName(
+            crowded.where("open").select("doc_id", F.col("first").alias("source_id"), "at")).where("source_id < doc_id")
+        led = led.withColumn("length", F.lit(length))
+        leads = led if leads is None else leads.unionByName(led)
+        if crowded.isEmpty():
+            break
+        follows = Window.partitionBy("doc_id").orderBy("at").rangeBetween(1, PICK)
+        rows = (crowded.where(F.col("end") - F.col("at") < MIN_WORDS)
+                       .withColumn("next", F.last(F.struct("key", "end", "open")).over(follows)).where("next.end > end")
+                       .select(F.xxhash64("key", "next.key").alias("key"), "doc_id", "at", F.col("next.end").alias("end"),
+                               (F.col("open") | F.col("next.open")).alias("open")))
+        length += 1
+    return leads.groupBy("doc_id", "source_id").agg(F.countDistinct("at").alias("places"), F.max("length").alias("length")).where(
+        F.col("places") + F.col("length") > LEADS).select("doc_id", "source_id")
 
 
 def coded(texts: list[str]) -> list[bytes]:
@@ -291,16 +335,30 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Rows that share an id are one document.
     """
     texts = batches.bound(docs).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    held = keys(texts)
-    holders = held.groupBy("key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    # turned over, the key is dealt out anew, and Spark can split the keys that many documents hold
-    shared = holders.where("source_id < last").select(F.bitwise_not("key").alias("turned"), "source_id")
-    pairs = (held.join(shared, F.col("key") == F.bitwise_not("turned")).where("source_id < doc_id")
-                 .groupBy("doc_id", "source_id").agg(F.count(F.lit(1)).alias("leads")).where(F.col("leads") >= LEADS))
+    # each key's documents in order: the first one is known without a second shuffle, and no group is held in memory
+    in_order = Window.partitionBy("key").orderBy("doc_id")
+    met = materialize(keys(texts).withColumns({"source_id": F.first("doc_id").over(in_order), "next": F.lead("doc_id").over(in_order)})
+                                 .where("source_id < doc_id OR doc_id < next").drop("next"))
+    pairs = (met.where("source_id < doc_id").groupBy("doc_id", "source_id").agg(F.count(F.lit(1)).alias("leads"))
+                .where(F.col("leads") >= LEADS).select("doc_id", "source_id"))
+    found = materialize(_compared(texts, pairs))
+    spans = found.groupBy("doc_id").agg(F.flatten(F.collect_list("passages")).alias("passages"))
+    explained = F.exists("passages", lambda p: (p["start"] <= F.col("at")) & (F.col("at") < p["end"]))
+    seeds = met.where("key % 2 = 0").join(spans, "doc_id", "left").select(
+        "key", "doc_id", "at", (~F.coalesce(explained, F.lit(False))).alias("open"))
+    further = materialize(further_pairs(seeds).join(pairs, ["doc_id", "source_id"], "left_anti"))
+    found = found.unionByName(_compared(texts, further)).groupBy("doc_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("passages")))).alias("passages"))
+    return texts.select("doc_id").distinct().join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("passages", F.array().cast(ArrayType(PASSAGE))).alias("passages"))
+
+
+def _compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(doc_id, passages) of each pair (doc_id, source_id) of documents that shares passages."""
     words = batches.with_column(texts, StructField("words", BinaryType()), lambda: lambda batch: pa.array(
         [c for g in batches.by_length(batches.texts(batch, "text"), 500_000) for c in coded(g)], pa.binary())).select("doc_id", "words")
     sources = words.select(F.col("doc_id").alias("source_id"), F.col("words").alias("source_words"))
-    candidates = pairs.select("doc_id", "source_id").join(sources, "source_id").join(words, "doc_id")
+    candidates = pairs.join(sources, "source_id").join(words, "doc_id")
 
     def link(batch: pa.RecordBatch) -> pa.Array:
         rows = []
@@ -309,11 +367,8 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             rows.append([{"start": a, "end": b, "source_id": source, "source_start": c} for a, b, c in found])
         return pa.array(rows, pa.list_(pa.struct([(f.name, pa.int64()) for f in PASSAGE.fields])))
 
-    found = (batches.with_column(candidates, StructField("passages", ArrayType(PASSAGE)), lambda: link)
-                    .where(F.size("passages") > 0).groupBy("doc_id")
-                    .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("passages")))).alias("passages")))
-    return texts.select("doc_id").distinct().join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce("passages", F.array().cast(ArrayType(PASSAGE))).alias("passages"))
+    return (batches.with_column(candidates, StructField("passages", ArrayType(PASSAGE)), lambda: link)
+                   .where(F.size("passages") > 0).select("doc_id", "passages"))
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

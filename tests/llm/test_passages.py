@@ -62,3 +62,14 @@ def test_words_are_aligned_one_by_one():
         for length in (49, 50, 51):
             found = compared(["a", *passage[:length], "b"], ["c", *passage[:length], "d"])
             assert found == ([(1, 1 + length, 1)] if length >= 50 else [])
+
+
+def test_passages_are_found_though_earlier_documents_hold_all_their_parts(spark):
+    passage = prose(100)
+    parts = [(k, prose(30) + passage[at:at + 40] + prose(30)) for k, at in enumerate(range(0, 70, 10))]
+    for copies in (1, passages.CROWD + 4):      # parts that few documents hold, and parts that very many do
+        rows = [(k * 100 + n, prose(9) + words + prose(9)) for k, words in parts for n in range(copies)]
+        rows += [(1000, prose(50) + passage + prose(20)), (1001, prose(10) + passage + prose(60))]
+        docs = spark.createDataFrame([(k, " ".join(w)) for k, w in rows], "doc_id long, text string")
+        found = {r.doc_id: [tuple(p) for p in r.passages] for r in passages.shared_passages(docs).collect()}
+        assert found[1001] == [(10, 110, 1000, 50)]
