@@ -121,10 +121,12 @@ def _unpack_words(words: np.ndarray, width: int) -> np.ndarray:
 
 class PieceTokenizer:
     """Encodes texts with a byte-level tokenizer file, each different piece
-    once. Pieces end before every blank that a non-space character follows,
-    where the tokenizer cuts too."""
+    once. Pieces end before a blank or line break that a non-space character
+    follows, where the tokenizer cuts too."""
 
     CUT = re.compile(r" (?=\S)")
+    #: Where spaces follow each other, only the last one begins a piece, which takes a closer look.
+    SPACES_MEET = re.compile(r"[ \n](?!\S)")
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs the tasks in parallel
@@ -140,24 +142,33 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers, without special tokens."""
-        for group in batches.by_length(texts, 4_000_000):
-            cut = [self.CUT.split(t) for t in group]
+        for group in batches.by_length(texts, 1_000_000):
+            cut = [self._pieces(t) for t in group]
+            openings = self._ids([pieces.pop(0) for pieces in cut], lambda part: self.tokenizer.encode_batch_fast(
+                [part], is_pretokenized=True, add_special_tokens=False))
             if len(self.known) > REMEMBERED:
                 self.known = {}
-            new = list({p for _, *rest in cut for p in rest if p not in self.known})
-            self.known.update(zip(new, self._ids([" " + p for p in new]), strict=True))
-            openings = self._ids([first for first, *_ in cut])
+            new = list(set().union(*cut).difference(self.known))
+            # all begin where the tokenizer cuts, so they are encoded as one text
+            self.known.update(zip(new, self._ids([p if p[0] == "\n" else " " + p for p in new], lambda part: (
+                self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False))), strict=True))
             known = self.known.__getitem__
-            for opening, (_, *rest) in zip(openings, cut, strict=True):
-                yield opening + b"".join(map(known, rest))
+            for opening, pieces in zip(openings, cut, strict=True):
+                yield opening + b"".join(map(known, pieces))
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece. The tokenizer takes many pieces as one list of words, which is several times
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces of a text; all but the first lack their blank if they begin with one."""
+        if self.SPACES_MEET.search(text):
+            return self.CUT.split(text)
+        return text.replace("\n", " \n").split(" ")
+
+    def _ids(self, pieces: list[str], encode: Callable[[list[str]], list]) -> list[bytes]:
+        """Ids of each piece. The tokenizer takes many pieces at a time, which is several times
         cheaper than one by one; the bytes that ids stand for tell where a piece's ids end."""
         found = []
         for at in range(0, len(pieces), TOGETHER):
             part = pieces[at:at + TOGETHER]
-            [encoded] = self.tokenizer.encode_batch_fast([part], is_pretokenized=True, add_special_tokens=False)
+            [encoded] = encode(part)
             ids = np.array(encoded.ids, dtype="<u4")
             ends = np.cumsum([len(p.encode("utf-8", "surrogatepass")) for p in part])
             cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right")).tolist()

@@ -79,6 +79,21 @@ def test_token_files_hold_all_documents_in_order(spark, docs):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_pieces_give_the_librarys_ids_whatever_spaces_lie_between_words():
+    path = tokenizer_file("byte_bpe_50k.json")
+    library, rnd = Tokenizer.from_file(path), np.random.default_rng(5)
+    parts = ["ab", "Éa", "'s", "7", ".,", " ", " ", "\n", "\t", "\xa0", "\x1c"]
+    texts = ["".join(rnd.choice(parts, rnd.integers(1, 12))) for _ in range(3000)]
+    found = list(token_files.PieceTokenizer(path).encode(texts))
+    assert found == [np.array(library.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+
+
+def test_a_word_at_the_start_of_a_line_is_encoded_once():
+    encoder = token_files.PieceTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    list(encoder.encode([f"x word{a}.\nline{b}" for a in range(20) for b in range(20)]))
+    assert len(encoder.known) == 40
+
+
 def test_token_files_of_an_empty_table(spark, docs):
     folder = run_folder(spark, "test-tokens") + "/ids"
     token_files.write(docs.limit(0), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
