@@ -21,6 +21,12 @@ from tagwave.sources import documents, schemas
 KINDS = ("post", "delete", "limit", "scrub_geo", "stall", "error")
 
 
+def dealt(lines: DataFrame) -> DataFrame:
+    """The lines spread over all tasks. A stored file may be a single block,
+    which one task would have to parse alone."""
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "line_no")
+
+
 def parse(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``msg`` (the parsed message), ``keys`` (its top-level keys, null
     when the line is not a JSON object) and ``kind``."""

@@ -47,7 +47,7 @@ class FeedIngest:
                      .trigger(**(trigger or {"availableNow": True})).start())
 
     def take(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = fd.parse(lines).drop("keys").persist()
+        parsed = fd.parse(fd.dealt(lines)).drop("keys").persist()
         try:
             self.tables.write("quarantine", fd.quarantine(parsed), batch_id)
             routed = fd.route(parsed)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tagwave.plans import feed, index, topic
 from tagwave.session import run_folder
+from tagwave.sources import feed as fd
 from tagwave.sources.tables import read_table
-from tagwave.streaming.capture import CaptureTrends
+from tagwave.streaming.capture import CaptureTrends, FeedIngest
 from tests import oracle
 
 
@@ -61,3 +62,17 @@ def test_a_failed_capture_run_leaves_every_row_once(spark):
     whole = feed.feed_ingest(spark, base).select("value", "post_id", "ts", "pos")
     assert oracle.spark_rows(job.stored("records").select(*whole.columns)) == oracle.spark_rows(whole)
     assert job.stored("records").select("key").distinct().count() == whole.count()
+
+
+def test_feed_lines_of_one_block_are_parsed_by_all_tasks(spark, monkeypatch, tmp_path):
+    # made-up lines, stored in one block that a single task reads
+    lines = spark.range(4000).select(F.col("id").alias("line_no"), F.current_timestamp().alias("captured_at"),
+                                     F.lit('{"limit": {"track": 1}}').alias("line")).coalesce(1)
+    used, parse = [], fd.parse
+    monkeypatch.setattr(fd, "parse", lambda x: used.append(x) or parse(x))
+    ingest = FeedIngest(spark, str(tmp_path))
+    ingest.tables.init()
+    ingest.take(lines, 0)
+    sizes = [r["count"] for r in used[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
+    assert ingest.tables.batch("notices", 0).count() == 4000
