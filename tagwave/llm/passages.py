@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from tagwave.llm import batches
 from tagwave.llm.words import mixed, sequences, words_of
-from tagwave.session import materialize
+from tagwave.session import materialize, stored
 from tagwave.sources.tables import table_path
 
 SEED_WORDS = 5
@@ -108,7 +108,7 @@ def further_pairs(seeds: DataFrame) -> DataFrame:
         # only keys that an unexplained place shares with an earlier document matter
         about = rows.groupBy("key").agg(F.count_distinct("doc_id").alias("holders"), F.min("doc_id").alias("first"),
                                         F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last")).where("first < last")
-        rows = materialize(rows.join(about.drop("last"), "key"))
+        rows = stored(rows.join(about.drop("last"), "key"), "shared-seeds")
         few = rows.where(F.col("holders") <= CROWD)
         sources = few.select("key", F.col("doc_id").alias("source_id")).distinct()
         crowded = rows.where(F.col("holders") > CROWD)
@@ -337,8 +337,8 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = batches.bound(docs).select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     # each key's documents in order: the first one is known without a second shuffle, and no group is held in memory
     in_order = Window.partitionBy("key").orderBy("doc_id")
-    met = materialize(keys(texts).withColumns({"source_id": F.first("doc_id").over(in_order), "next": F.lead("doc_id").over(in_order)})
-                                 .where("source_id < doc_id OR doc_id < next").drop("next"))
+    met = stored(keys(texts).withColumns({"source_id": F.first("doc_id").over(in_order), "next": F.lead("doc_id").over(in_order)})
+                            .where("source_id < doc_id OR doc_id < next").drop("next"), "shared-keys")
     pairs = (met.where("source_id < doc_id").groupBy("doc_id", "source_id").agg(F.count(F.lit(1)).alias("leads"))
                 .where(F.col("leads") >= LEADS).select("doc_id", "source_id"))
     found = materialize(_compared(texts, pairs))

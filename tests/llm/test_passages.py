@@ -1,8 +1,10 @@
+import os
 import random
 
 import numpy as np
 
 from tagwave.llm import passages
+from tagwave.session import stored
 
 RND = random.Random(8)
 VOCABULARY = [f"w{i}" for i in range(3000)]
@@ -73,3 +75,10 @@ def test_passages_are_found_though_earlier_documents_hold_all_their_parts(spark)
         docs = spark.createDataFrame([(k, " ".join(w)) for k, w in rows], "doc_id long, text string")
         found = {r.doc_id: [tuple(p) for p in r.passages] for r in passages.shared_passages(docs).collect()}
         assert found[1001] == [(10, 110, 1000, 50)]
+
+
+def test_stored_keys_take_less_room_than_rows(spark):
+    rows = spark.range(100_000).selectExpr("id div 3 AS key", "id AS doc_id", "id % 90 AS at")
+    kept = stored(rows, "test-keys")
+    assert kept.columns == rows.columns and kept.exceptAll(rows).isEmpty() and kept.count() == 100_000
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in kept.inputFiles()) < 100_000 * 3 * 8 / 2
